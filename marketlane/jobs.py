@@ -28,7 +28,7 @@ def _models(spark: SparkSession, base_dir: str) -> Models:
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, new_run_root(spark, label))
+    return TableStore(spark, new_run_root(spark, label), fresh=True)
 
 
 def _stored_model(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

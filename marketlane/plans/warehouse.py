@@ -25,6 +25,7 @@ from marketlane.operators.incremental import (
     EMPTY_TARGET_MARK,
     append,
     changed_rows,
+    sync_columns,
     upsert,
 )
 from marketlane.operators.joins import keep_unless
@@ -100,6 +101,13 @@ class Warehouse:
             return silver.cash_in_installments(sales)
         raise KeyError(name)
 
+    def _target(self, name: str, model: DataFrame) -> DataFrame:
+        """The stored table, made to follow the model's schema when the model has changed."""
+        stored = self.store.read(name)
+        if [(f.name, f.dataType) for f in stored.schema.fields] != [(f.name, f.dataType) for f in model.schema.fields]:
+            return sync_columns(stored, model.schema)
+        return stored
+
     def _mark(self, name: str) -> dt.datetime:
         mark = self.store.high_water_mark(name)
         return mark if mark is not None else EMPTY_TARGET_MARK
@@ -139,8 +147,8 @@ class Warehouse:
         """Upsert raw rows changed since the table's mark; the first run builds in full."""
         if not self.store.exists(name):
             return self.store.write(name, self.bronze_rows(name))
-        target = self.store.read(name)
         delta = self.bronze_rows(name, self._mark(name))
+        target = self._target(name, delta)
         return self.store.write(name, upsert(target, delta, MODEL_KEYS[name]))
 
     def refresh_sales_info(self) -> int:
@@ -148,7 +156,7 @@ class Warehouse:
         if not self.store.exists("sales_info"):
             return self.store.write("sales_info", lines)
         changed = changed_rows(lines, self._mark("sales_info"))
-        return self.store.write("sales_info", upsert(self.store.read("sales_info"), changed, "unique_id"))
+        return self.store.write("sales_info", upsert(self._target("sales_info", changed), changed, "unique_id"))
 
     def refresh_silver(self, name: str, mode: str = "upsert") -> int:
         """Refresh a model that reads sales_info.
@@ -161,9 +169,9 @@ class Warehouse:
         sales = self.store.read("sales_info")
         if not self.store.exists(name):
             return self.store.write(name, self.silver_rows(name, sales))
-        target = self.store.read(name)
         changed = changed_rows(sales, self._mark(name))
         delta = self.silver_rows(name, changed)
+        target = self._target(name, delta)
         if mode == "append":
             return self.store.write(name, self._status_delete(name, append(target, delta)))
         return self.store.write(name, upsert(target, delta, "unique_id", changed=changed))

@@ -107,10 +107,11 @@ WHOLE = ""  # the part name of an unpartitioned table
 class TableStore:
     """Versioned Parquet tables under ``root`` with an append-only commit log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh`` marks a root this run has just chosen, so there is no log to read yet."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log: list[dict] | None = None
+        self._log: list[dict] | None = [] if fresh else None
 
     # -- commit log -------------------------------------------------------
     @property
@@ -238,6 +239,34 @@ class TableStore:
         )
         return rows
 
+    def write_many(self, frames: dict[str, DataFrame], tag: str | None = None) -> dict[str, int]:
+        """Replace several tables and make all of them current in one commit.
+
+        Each table is written to its own new folder first; a single log entry
+        append then switches them together, so readers never see one table
+        updated without the others.
+        """
+        entries, counts = [], {}
+        for table, df in frames.items():
+            folder, seq = self._new_folder(table)
+            observation = Observation(f"rows_{table}_{seq}")
+            df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
+            counts[table] = int(observation.get.get("rows", 0))
+            entries.append(
+                {
+                    "table": table,
+                    "part": WHOLE,
+                    "path": folder,
+                    "seq": seq,
+                    "schema": df.schema.json(),
+                    "part_column": None,
+                    "rows": counts[table],
+                    "tag": tag,
+                }
+            )
+        self._commit(entries)
+        return counts
+
     def write_parts(
         self,
         table: str,
