@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlane.operators import analytics, approx, checks, pricing, silver
+from marketlane.operators.silver import SALES_LINES_CTE
 from marketlane.operators.incremental import changed_rows
 from marketlane.operators.versions import latest_version
 from marketlane.plans.models import Models
@@ -246,7 +247,7 @@ def extract_version_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     for name in ("order_headers", "order_items", "ratings"):
         df = getattr(raw, name)
         whole_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        per_id = whole_rows.groupBy("id").agg(F.count_distinct("updated_at").alias("_stamps"))
+        per_id = whole_rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.count_distinct("updated_at").alias("_stamps"))
         totals = whole_rows.agg(
             F.sum("_copies").alias("row_count"),
             (F.sum("_copies") - F.count(F.lit(1))).alias("repeat_rows"),
@@ -426,3 +427,83 @@ def silver_append_rerun(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("seller_name").asc_nulls_first(), F.col("date_liquidation").asc_nulls_first()
     )
 
+
+
+# DuckDB statements over the raw tables that state what the job-level queries return.
+CHANGED_ROWS_SINCE_MARK_SQL = """
+SELECT * FROM order_headers WHERE updated_at >= TIMESTAMP '2025-07-01 00:00:00'"""
+
+
+def _version_summary_sql(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS row_count, count(DISTINCT id) AS distinct_ids,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeat_rows,
+       (SELECT count(*) FROM (SELECT id FROM {table} WHERE id IS NOT NULL GROUP BY id
+                              HAVING count(DISTINCT updated_at) >= 2)) AS multi_version_ids,
+       max(updated_at) AS latest_update
+FROM {table}"""
+
+
+EXTRACT_VERSION_SUMMARY_SQL = "\nUNION ALL".join(
+    _version_summary_sql(t) for t in ("order_headers", "order_items", "ratings")
+)
+
+CHECK_NOT_NULL_SQL = f"""WITH {SALES_LINES_CTE}
+SELECT 'id' AS column_name, id, user_id, status_id, payment_option_id, updated_at FROM bronze_orders WHERE id IS NULL
+UNION ALL SELECT 'user_id', id, user_id, status_id, payment_option_id, updated_at FROM bronze_orders
+  WHERE user_id IS NULL
+UNION ALL SELECT 'status_id', id, user_id, status_id, payment_option_id, updated_at FROM bronze_orders
+  WHERE status_id IS NULL
+UNION ALL SELECT 'payment_option_id', id, user_id, status_id, payment_option_id, updated_at FROM bronze_orders
+  WHERE payment_option_id IS NULL"""
+
+CHECK_UNIQUE_SQL = """
+SELECT id, count(*) AS row_count FROM order_headers WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
+
+CHECK_RELATIONSHIP_SQL = f"""WITH {SALES_LINES_CTE}
+SELECT 'status_id' AS column_name, id, status_id AS value FROM bronze_orders o
+WHERE status_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_status s WHERE s.id = o.status_id)
+UNION ALL
+SELECT 'payment_option_id', id, payment_option_id FROM bronze_orders o
+WHERE payment_option_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM payment_options p WHERE p.id = o.payment_option_id)"""
+
+CHECK_SUMS_MATCH_SQL = f"""WITH {SALES_LINES_CTE},
+totals AS (
+  SELECT (SELECT CAST(sum(price) AS DECIMAL(28,2)) FROM bronze_order_items) AS bronze_total,
+         (SELECT CAST(sum(products_value) AS DECIMAL(28,2)) FROM sales_lines) AS silver_total
+)
+SELECT bronze_total, silver_total FROM totals WHERE bronze_total IS DISTINCT FROM silver_total"""
+
+DATA_QUALITY_TESTS_SQL = f"""WITH {SALES_LINES_CTE}
+SELECT 'id_not_null' AS test_name, count(*) FILTER (WHERE id IS NULL) AS failures FROM bronze_orders
+UNION ALL SELECT 'user_id_not_null', count(*) FILTER (WHERE user_id IS NULL) FROM bronze_orders
+UNION ALL SELECT 'status_id_not_null', count(*) FILTER (WHERE status_id IS NULL) FROM bronze_orders
+UNION ALL SELECT 'payment_option_id_not_null', count(*) FILTER (WHERE payment_option_id IS NULL) FROM bronze_orders
+UNION ALL SELECT 'id_unique', count(*) FROM (
+  SELECT id FROM bronze_orders WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'status_id_in_status', count(*) FROM bronze_orders o
+  WHERE status_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_status s WHERE s.id = o.status_id)
+UNION ALL SELECT 'payment_option_id_in_payment_options', count(*) FROM bronze_orders o
+  WHERE payment_option_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM payment_options p WHERE p.id = o.payment_option_id)
+UNION ALL SELECT 'products_value_usd_not_null', count(*) FILTER (WHERE products_value_usd IS NULL) FROM sales_lines_usd
+UNION ALL SELECT 'installment_value_not_null', count(*) FILTER (WHERE installment_value IS NULL) FROM cash_in
+UNION ALL SELECT 'item_sum_match', CASE WHEN
+    (SELECT sum(price) FROM bronze_order_items) IS DISTINCT FROM (SELECT sum(products_value) FROM sales_lines)
+  THEN 1 ELSE 0 END"""
+
+
+def _orphan_sql(child: str, column: str, parent: str, field: str) -> str:
+    return f"""
+SELECT '{child}.{column}' AS child, '{parent}.{field}' AS parent,
+       count(*) FILTER (WHERE c.{column} IS NOT NULL AND p.{field} IS NULL) AS orphan_rows,
+       count(DISTINCT c.{column}) FILTER (WHERE c.{column} IS NOT NULL AND p.{field} IS NULL) AS orphan_values,
+       count(*) FILTER (WHERE c.{column} IS NULL) AS null_rows
+FROM {child} c LEFT JOIN (SELECT DISTINCT {field} FROM {parent}) p ON p.{field} = c.{column}"""
+
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = "\nUNION ALL".join(_orphan_sql(*fk) for fk in FOREIGN_KEYS)
+
+RAW_LAYER_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in RAW_TABLES
+)

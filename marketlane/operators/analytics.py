@@ -27,7 +27,8 @@ from marketlane.functions import (
 )
 from marketlane.operators.joins import bounded_broadcast
 from marketlane.operators.ranking import competition_rank, small_rank
-from marketlane.operators.silver import cash_in_only, delivered_only, split_installments
+from marketlane.operators.bronze import BRONZE_USERS_CTE
+from marketlane.operators.silver import SALES_LINES_CTE, cash_in_only, delivered_only, split_installments
 
 COUNTED_STATUSES = ("Approved", "Delivered")
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -191,7 +192,7 @@ def order_value_by_segment(
     exploded = buyers.select("n", "value_sum", "value_n", F.explode(segments).alias("s"))
     return exploded.groupBy("s.segment_type", "s.segment").agg(
         F.sum("n").alias("orders"),
-        (F.sum("value_sum").cast("double") / F.sum("value_n")).alias("avg_order_value"),
+        F.try_divide(F.sum("value_sum").cast("double"), F.sum("value_n").cast("double")).alias("avg_order_value"),
     ).select("segment_type", "segment", F.col("orders").cast("bigint"), "avg_order_value")
 
 
@@ -569,3 +570,349 @@ def late_orders(current_orders: DataFrame, max_delay: int = 7) -> DataFrame:
     return current_orders.withColumn("delay_days", delay.cast("int")).withColumn(
         "is_late", F.coalesce(F.col("delay_days") > F.lit(max_delay), F.lit(False))
     )
+
+
+# DuckDB statements over the raw tables that state what the analyses return with their default parameters.
+COUNTED_SQL = "status IN ('Approved', 'Delivered')"
+
+INSTALLMENT_ROWS_CTE = f"""{SALES_LINES_CTE},
+sales_for_cash AS (
+  SELECT *, CAST((products_value + item_fee_value) * 100 AS BIGINT) AS cents
+  FROM sales_lines WHERE {COUNTED_SQL} AND installments >= 1
+),
+sales_cash_split AS (
+  SELECT *, CASE WHEN cents >= 0 THEN (2 * cents + installments) // (2 * installments)
+                 ELSE -((2 * (-cents) + installments) // (2 * installments)) END AS regular_cents,
+         unnest(generate_series(1, installments)) AS k
+  FROM sales_for_cash
+),
+installment_rows AS (
+  SELECT unique_id, id, currency, order_date, date_liquidation, CAST(k AS INTEGER) AS installment_number,
+         CAST(order_date + to_months(k - 1) AS DATE) AS due,
+         CAST(CAST(CASE WHEN k = installments THEN cents - regular_cents * (installments - 1)
+                        ELSE regular_cents END AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS installment_value
+  FROM sales_cash_split
+)"""
+
+REVENUE_TREND_SQL = f"""WITH {SALES_LINES_CTE},
+counted AS (
+  SELECT * FROM bronze_orders
+  WHERE {COUNTED_SQL} AND order_date >= DATE '2025-01-01' AND order_date <= DATE '2025-12-31'
+),
+monthly AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS orders,
+         sum(total_transaction_value) AS revenue
+  FROM counted GROUP BY 1
+),
+periods AS (
+  SELECT 'month' AS grain, greatest(month, DATE '2025-01-01') AS period_start, sum(orders) AS orders,
+         sum(revenue) AS revenue FROM monthly GROUP BY 1, 2
+  UNION ALL
+  SELECT 'quarter', greatest(CAST(date_trunc('quarter', month) AS DATE), DATE '2025-01-01'), sum(orders),
+         sum(revenue) FROM monthly GROUP BY 1, 2
+  UNION ALL
+  SELECT 'total', DATE '2025-01-01', sum(orders), sum(revenue) FROM monthly
+),
+with_prev AS (
+  SELECT *, CASE WHEN grain <> 'total' THEN lag(revenue) OVER (PARTITION BY grain ORDER BY period_start) END AS prev
+  FROM periods
+)
+SELECT grain, period_start, CAST(orders AS BIGINT) AS orders, CAST(revenue AS DECIMAL(28,2)) AS revenue,
+       CAST(revenue - prev AS DECIMAL(28,2)) AS change,
+       CASE WHEN prev <> 0 THEN CAST(revenue - prev AS DOUBLE) / CAST(prev AS DOUBLE) END AS change_pct
+FROM with_prev"""
+
+TOP_PRODUCTS_SQL = f"""WITH {SALES_LINES_CTE},
+per_product AS (
+  SELECT product_id, product_name, count(*) AS units,
+         CAST(sum(products_value_usd) AS DECIMAL(38,6)) AS revenue_usd
+  FROM sales_lines_usd WHERE {COUNTED_SQL} GROUP BY product_id, product_name
+),
+ranked AS (
+  SELECT *, CAST(rank() OVER (ORDER BY units DESC) AS INTEGER) AS rank_units,
+         CAST(rank() OVER (ORDER BY revenue_usd DESC NULLS LAST) AS INTEGER) AS rank_revenue
+  FROM per_product
+)
+SELECT product_id, product_name, units, revenue_usd, rank_units, rank_revenue FROM ranked
+WHERE rank_units <= 10 OR rank_revenue <= 10"""
+
+TOP_SELLERS_SQL = f"""WITH {SALES_LINES_CTE},
+per_seller AS (
+  SELECT seller_id, seller_name, CAST(sum(products_value_usd) AS DECIMAL(38,6)) AS sales_usd,
+         count(DISTINCT CASE WHEN status = 'Delivered' THEN id END) AS delivered_orders
+  FROM sales_lines_usd WHERE {COUNTED_SQL} GROUP BY seller_id, seller_name
+),
+ranked AS (
+  SELECT *, CAST(rank() OVER (ORDER BY sales_usd DESC NULLS LAST) AS INTEGER) AS rank_sales,
+         CAST(rank() OVER (ORDER BY delivered_orders DESC) AS INTEGER) AS rank_orders
+  FROM per_seller
+)
+SELECT seller_id, seller_name, sales_usd, delivered_orders, rank_sales, rank_orders FROM ranked
+WHERE rank_sales <= 10 OR rank_orders <= 10"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""WITH {SALES_LINES_CTE},
+counted AS (
+  SELECT user_id, CAST(year(order_date) AS INTEGER) AS yr FROM bronze_orders
+  WHERE {COUNTED_SQL} AND user_id IS NOT NULL
+),
+per_buyer AS (
+  SELECT yr, user_id, count(*) AS n FROM counted GROUP BY yr, user_id
+  UNION ALL
+  SELECT CAST(NULL AS INTEGER), user_id, count(*) FROM counted GROUP BY user_id
+)
+SELECT yr AS year, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS rate
+FROM per_buyer GROUP BY yr"""
+
+ORDER_VALUE_BY_SEGMENT_SQL = f"""WITH {SALES_LINES_CTE}, {BRONZE_USERS_CTE},
+per_buyer AS (
+  SELECT user_id, count(*) AS n, sum(total_transaction_value) AS value_sum,
+         count(total_transaction_value) AS value_n
+  FROM bronze_orders WHERE {COUNTED_SQL} GROUP BY user_id
+),
+buyers AS (
+  SELECT p.*, u.birthdate, u.state,
+         2025 - year(u.birthdate)
+           - CASE WHEN 12 < month(u.birthdate) OR (12 = month(u.birthdate) AND 31 < day(u.birthdate))
+                  THEN 1 ELSE 0 END AS age
+  FROM per_buyer p JOIN bronze_users u ON u.id = p.user_id
+),
+segments AS (
+  SELECT 'age_band' AS segment_type,
+         CASE WHEN birthdate IS NULL OR age < 18 THEN 'unknown' WHEN age <= 24 THEN '18-24'
+              WHEN age <= 34 THEN '25-34' WHEN age <= 44 THEN '35-44' WHEN age <= 54 THEN '45-54'
+              WHEN age <= 64 THEN '55-64' ELSE '65+' END AS segment, n, value_sum, value_n FROM buyers
+  UNION ALL
+  SELECT 'state', coalesce(state, 'unknown'), n, value_sum, value_n FROM buyers
+  UNION ALL
+  SELECT 'frequency', CASE WHEN n = 1 THEN '1' WHEN n <= 3 THEN '2-3' WHEN n <= 9 THEN '4-9' ELSE '10+' END,
+         n, value_sum, value_n FROM buyers
+)
+SELECT segment_type, segment, CAST(sum(n) AS BIGINT) AS orders,
+       CASE WHEN sum(value_n) > 0 THEN CAST(sum(value_sum) AS DOUBLE) / sum(value_n) END AS avg_order_value
+FROM segments GROUP BY segment_type, segment"""
+
+INSTALLMENT_DISTRIBUTION_SQL = f"""WITH {SALES_LINES_CTE}
+SELECT installments, count(*) AS orders, CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share,
+       CAST(sum(interest_fee) AS DECIMAL(28,2)) AS interest_total,
+       avg(CAST(interest_fee AS DOUBLE)) AS interest_avg
+FROM bronze_orders WHERE {COUNTED_SQL} GROUP BY installments"""
+
+CASH_FLOW_GAP_SQL = f"""WITH {INSTALLMENT_ROWS_CTE},
+events AS (
+  SELECT currency, due AS date, installment_value AS inflow, CAST(NULL AS DECIMAL(18,2)) AS outflow
+  FROM installment_rows
+  UNION ALL
+  SELECT currency, date_liquidation, NULL, products_value FROM sales_lines WHERE {COUNTED_SQL}
+),
+daily AS (
+  SELECT currency, date, coalesce(sum(inflow), 0) AS inflow, coalesce(sum(outflow), 0) AS outflow
+  FROM events WHERE date IS NOT NULL AND coalesce(inflow, outflow) IS NOT NULL GROUP BY currency, date
+)
+SELECT currency, date, CAST(inflow AS DECIMAL(28,2)) AS inflow, CAST(outflow AS DECIMAL(28,2)) AS outflow,
+       CAST(inflow - outflow AS DECIMAL(28,2)) AS net,
+       CAST(sum(inflow - outflow) OVER (PARTITION BY currency ORDER BY date ROWS UNBOUNDED PRECEDING)
+            AS DECIMAL(28,2)) AS balance
+FROM daily"""
+
+INTEREST_COVERAGE_SQL = f"""WITH {INSTALLMENT_ROWS_CTE},
+costs AS (
+  SELECT id, sum(CAST(installment_value AS DOUBLE) * 0.10 * greatest(date_diff('day', date_liquidation, due), 0)
+                 / 365.0) AS cost
+  FROM installment_rows GROUP BY id
+)
+SELECT o.installments, count(*) AS orders, CAST(sum(o.interest_fee) AS DECIMAL(28,2)) AS interest_earned,
+       coalesce(sum(coalesce(c.cost, 0)), 0) AS financing_cost,
+       CASE WHEN coalesce(sum(coalesce(c.cost, 0)), 0) <> 0
+            THEN CAST(sum(o.interest_fee) AS DOUBLE) / sum(coalesce(c.cost, 0)) END AS coverage
+FROM bronze_orders o LEFT JOIN costs c ON c.id = o.id
+WHERE o.{COUNTED_SQL}
+GROUP BY o.installments"""
+
+FX_IMPACT_SQL = f"""WITH {SALES_LINES_CTE},
+base AS (
+  SELECT currency, arg_max(exchange_rate_to_usd, date) AS base_rate FROM exchange_rates
+  WHERE date <= DATE '2023-01-02' GROUP BY currency
+),
+valued AS (
+  SELECT l.currency, CAST(date_trunc('month', l.order_date) AS DATE) AS order_month,
+         l.products_value_usd + l.item_fee_value_usd AS actual_usd,
+         (l.products_value + l.item_fee_value) * b.base_rate AS base_usd
+  FROM sales_lines_usd l LEFT JOIN base b ON b.currency = l.currency
+  WHERE l.{COUNTED_SQL} AND l.currency <> 'USD'
+),
+per_month AS (
+  SELECT currency, order_month, count(*) AS lines, CAST(sum(actual_usd) AS DECIMAL(38,6)) AS actual_usd,
+         CAST(sum(base_usd) AS DECIMAL(38,6)) AS base_usd
+  FROM valued WHERE actual_usd IS NOT NULL AND base_usd IS NOT NULL GROUP BY currency, order_month
+),
+spread AS (
+  SELECT currency, CAST(date_trunc('month', date) AS DATE) AS order_month,
+         stddev_samp(CAST(exchange_rate_to_usd AS DOUBLE)) AS rate_stddev
+  FROM exchange_rates GROUP BY 1, 2
+)
+SELECT p.currency, p.order_month, p.lines, p.actual_usd, p.base_usd,
+       CAST(p.actual_usd - p.base_usd AS DECIMAL(38,6)) AS impact_usd, s.rate_stddev
+FROM per_month p LEFT JOIN spread s ON s.currency = p.currency AND s.order_month = p.order_month"""
+
+CURRENCY_MIX_SQL = f"""WITH {SALES_LINES_CTE},
+per_currency AS (
+  SELECT currency, count(*) AS lines, CAST(sum(products_value_usd) AS DECIMAL(38,6)) AS usd_sales,
+         count(*) FILTER (WHERE products_value_usd IS NULL) AS unconverted
+  FROM sales_lines_usd WHERE {COUNTED_SQL} GROUP BY currency
+)
+SELECT currency, lines, usd_sales, CAST(usd_sales AS DOUBLE) / CAST(sum(usd_sales) OVER () AS DOUBLE) AS share,
+       CAST(rank() OVER (ORDER BY usd_sales DESC NULLS LAST) AS INTEGER) AS rank, unconverted
+FROM per_currency"""
+
+SELLER_TERMS_CORRELATION_SQL = f"""WITH {SALES_LINES_CTE},
+lines AS (SELECT * FROM sales_lines_usd WHERE {COUNTED_SQL}),
+per_seller AS (
+  SELECT seller_id, CAST(sum(products_value_usd) AS DOUBLE) AS sales_usd, CAST(count(*) AS DOUBLE) AS units
+  FROM lines GROUP BY seller_id
+),
+current_ratings AS (
+  SELECT * FROM ratings QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST) = 1
+),
+rated AS (
+  SELECT l.seller_id, avg(CAST(r.rating AS DOUBLE)) AS mean_rating
+  FROM lines l JOIN current_ratings r ON r.order_item_id = l.item_id
+  WHERE r.deleted_at IS NULL AND r.rating BETWEEN 1 AND 5
+  GROUP BY l.seller_id
+),
+t AS (
+  SELECT p.sales_usd, p.units, r.mean_rating, CAST(s.fee_percentage AS DOUBLE) AS fee_percentage,
+         CAST(s.days_until_liquidation AS DOUBLE) AS days_until_liquidation
+  FROM per_seller p LEFT JOIN rated r ON r.seller_id = p.seller_id
+  LEFT JOIN seller_conditions s ON s.id = p.seller_id
+),
+pairs AS (
+  SELECT 'fee_percentage' AS term, 'sales_usd' AS metric, fee_percentage AS x, sales_usd AS y FROM t
+  UNION ALL SELECT 'fee_percentage', 'units', fee_percentage, units FROM t
+  UNION ALL SELECT 'fee_percentage', 'mean_rating', fee_percentage, mean_rating FROM t
+  UNION ALL SELECT 'days_until_liquidation', 'sales_usd', days_until_liquidation, sales_usd FROM t
+  UNION ALL SELECT 'days_until_liquidation', 'units', days_until_liquidation, units FROM t
+  UNION ALL SELECT 'days_until_liquidation', 'mean_rating', days_until_liquidation, mean_rating FROM t
+),
+both_known AS (SELECT term, metric, x, y FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL),
+stats AS (
+  SELECT term, metric, count(*) AS n, covar_samp(x, y) AS cov, stddev_samp(x) AS sx, stddev_samp(y) AS sy
+  FROM both_known GROUP BY term, metric
+),
+terms AS (SELECT DISTINCT term, metric FROM pairs)
+SELECT t.term, t.metric, coalesce(s.n, 0) AS n,
+       CASE WHEN s.n >= 2 AND s.sx * s.sy <> 0 THEN s.cov / (s.sx * s.sy) END AS correlation
+FROM terms t LEFT JOIN stats s ON s.term = t.term AND s.metric = t.metric"""
+
+CASH_FLOW_SCENARIOS_SQL = f"""WITH {SALES_LINES_CTE},
+scenarios AS (
+  SELECT * FROM (VALUES (1, 12, 0), (2, 6, 0), (3, 3, 0), (4, 12, 7), (5, 6, 7))
+    AS s(scenario_id, max_installments, extra_days)
+),
+sales AS (
+  SELECT l.*, s.scenario_id, least(l.installments, s.max_installments) AS n,
+         CAST(l.date_liquidation + s.extra_days AS DATE) AS paid_on,
+         CAST((l.products_value + l.item_fee_value) * 100 AS BIGINT) AS cents
+  FROM sales_lines l CROSS JOIN scenarios s WHERE l.{COUNTED_SQL}
+),
+split AS (
+  SELECT *, CASE WHEN cents >= 0 THEN (2 * cents + n) // (2 * n) ELSE -((2 * (-cents) + n) // (2 * n)) END
+           AS regular_cents, unnest(generate_series(1, n)) AS k
+  FROM sales WHERE n >= 1
+),
+events AS (
+  SELECT scenario_id, currency, CAST(order_date + to_months(k - 1) AS DATE) AS date,
+         CAST(CAST(CASE WHEN k = n THEN cents - regular_cents * (n - 1) ELSE regular_cents END AS DECIMAL(18,0))
+              * 0.01 AS DECIMAL(18,2)) AS inflow, CAST(NULL AS DECIMAL(18,2)) AS outflow
+  FROM split
+  UNION ALL
+  SELECT scenario_id, currency, paid_on, NULL, products_value FROM sales
+),
+daily AS (
+  SELECT scenario_id, currency, date, coalesce(sum(inflow), 0) - coalesce(sum(outflow), 0) AS net
+  FROM events WHERE date IS NOT NULL AND coalesce(inflow, outflow) IS NOT NULL
+  GROUP BY scenario_id, currency, date
+),
+balances AS (
+  SELECT *, sum(net) OVER (PARTITION BY scenario_id, currency ORDER BY date ROWS UNBOUNDED PRECEDING) AS balance
+  FROM daily
+),
+marked AS (
+  SELECT *, min(balance) OVER (PARTITION BY scenario_id, currency) AS lowest,
+         max(date) OVER (PARTITION BY scenario_id, currency) AS last_day
+  FROM balances
+)
+SELECT CAST(scenario_id AS INTEGER) AS scenario_id, currency, CAST(min(lowest) AS DECIMAL(28,2)) AS worst_balance,
+       min(date) FILTER (WHERE balance = lowest) AS worst_date,
+       CAST(max(balance) FILTER (WHERE date = last_day) AS DECIMAL(28,2)) AS final_balance
+FROM marked GROUP BY scenario_id, currency"""
+
+SELLER_RECEIVABLES_BY_ID_SQL = f"""WITH {SALES_LINES_CTE}
+SELECT seller_id, date_liquidation, seller_name, currency, count(*) AS sales,
+       CAST(sum(products_value) AS DECIMAL(28,2)) AS amount,
+       CAST(sum(products_value_usd) AS DECIMAL(38,6)) AS amount_usd,
+       count(*) FILTER (WHERE products_value_usd IS NULL) AS unconverted
+FROM sales_lines_usd WHERE status = 'Delivered' OR status IS NULL
+GROUP BY seller_id, date_liquidation, seller_name, currency"""
+
+OUTSTANDING_PAYABLES_SQL = f"""WITH {SALES_LINES_CTE}
+SELECT seller_id, currency, count(*) AS sales, CAST(sum(products_value) AS DECIMAL(28,2)) AS amount_due,
+       min(date_liquidation) AS next_date, max(date_liquidation) AS last_date
+FROM delivered_lines WHERE date_liquidation > DATE '2025-12-31'
+GROUP BY seller_id, currency"""
+
+INSTALLMENTS_OUTSTANDING_SQL = f"""WITH {INSTALLMENT_ROWS_CTE}
+SELECT currency, CAST(date_trunc('month', due) AS DATE) AS due_month, count(*) AS installments,
+       CAST(sum(installment_value) AS DECIMAL(28,2)) AS amount, count(DISTINCT unique_id) AS sales
+FROM installment_rows WHERE due > DATE '2025-12-31'
+GROUP BY 1, 2"""
+
+MONTHLY_FEE_REVENUE_SQL = f"""WITH {SALES_LINES_CTE}
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, currency, count(*) AS lines,
+       CAST(sum(item_fee_value) AS DECIMAL(28,2)) AS fee, CAST(sum(item_fee_value_usd) AS DECIMAL(38,6)) AS fee_usd,
+       CAST(coalesce(sum(item_fee_value) FILTER (WHERE item_fee_value_usd IS NULL), 0) AS DECIMAL(28,2))
+         AS unconverted_fee
+FROM sales_lines_usd WHERE {COUNTED_SQL}
+GROUP BY 1, 2"""
+
+USD_CONVERSION_GAPS_SQL = f"""WITH {SALES_LINES_CTE}
+SELECT currency, CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS sales,
+       CAST(sum(products_value) AS DECIMAL(28,2)) AS products_value, count(DISTINCT order_date) AS missing_dates
+FROM sales_lines_usd WHERE products_value_usd IS NULL
+GROUP BY 1, 2"""
+
+PRODUCT_RATING_SUMMARY_SQL = f"""WITH {SALES_LINES_CTE},
+current_ratings AS (
+  SELECT * FROM ratings QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST) = 1
+),
+tied AS (SELECT r.*, i.product_id FROM current_ratings r JOIN bronze_order_items i ON i.id = r.order_item_id)
+SELECT product_id,
+       count(*) FILTER (WHERE deleted_at IS NULL AND rating BETWEEN 1 AND 5) AS ratings,
+       avg(CAST(rating AS DOUBLE)) FILTER (WHERE deleted_at IS NULL AND rating BETWEEN 1 AND 5) AS mean_rating,
+       count(*) FILTER (WHERE deleted_at IS NOT NULL) AS deleted,
+       count(*) FILTER (WHERE deleted_at IS NULL AND (rating IS NULL OR rating NOT BETWEEN 1 AND 5)) AS invalid
+FROM tied GROUP BY product_id"""
+
+ORDER_STATUS_MIX_SQL = f"""WITH {SALES_LINES_CTE},
+per_status AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, status, count(*) AS orders
+  FROM bronze_orders GROUP BY 1, 2
+)
+SELECT order_month, status, orders,
+       CAST(orders AS DOUBLE) / sum(orders) OVER (PARTITION BY order_month) AS share
+FROM per_status"""
+
+LATE_ORDER_QUARANTINE_SQL = """
+WITH current_orders AS (
+  SELECT * FROM order_headers
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST) = 1
+)
+SELECT id, user_id, order_date, created_at,
+       CAST(date_diff('day', order_date, CAST(created_at AS DATE)) AS INTEGER) AS delay_days,
+       CAST(date_trunc('month', order_date) AS DATE) AS order_month
+FROM current_orders WHERE date_diff('day', order_date, CAST(created_at AS DATE)) > 7"""
+
+ADDRESS_PARSE_FAILURES_SQL = f"""WITH {BRONZE_USERS_CTE}
+SELECT id, address, city IS NOT NULL AS city_found, state IS NOT NULL AS state_found,
+       zipcode IS NOT NULL AS zipcode_found
+FROM bronze_users WHERE city IS NULL OR state IS NULL OR zipcode IS NULL"""
