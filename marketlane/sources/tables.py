@@ -129,9 +129,17 @@ class TableStore:
 
     def _commit(self, entries: list[dict]) -> None:
         # One small append job: its output files appear only when the job commits.
-        self.spark.createDataFrame(entries, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-            self._log_path
-        )
+        # The rows are literals, so no Python worker is involved.
+        rows = [
+            self.spark.range(1).select(
+                *[F.lit(entry[f.name]).cast(f.dataType).alias(f.name) for f in _COMMIT_SCHEMA.fields]
+            )
+            for entry in entries
+        ]
+        batch = rows[0]
+        for row in rows[1:]:
+            batch = batch.unionByName(row)
+        batch.coalesce(1).write.mode("append").json(self._log_path)
         self._entries().extend(entries)
 
     def _current(self, table: str) -> dict[str, dict]:
