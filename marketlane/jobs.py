@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from marketlane.operators import analytics, approx, checks, pricing, silver
 from marketlane.operators.silver import SALES_LINES_CTE
 from marketlane.operators.incremental import changed_rows
+from marketlane.operators.joins import bounded_broadcast
 from marketlane.operators.versions import latest_version
 from marketlane.plans.models import Models
 from marketlane.plans.warehouse import Warehouse
+from marketlane.sources.literals import literal_frame
 from marketlane.sources.schemas import RAW_TABLES
 from marketlane.sources.tables import RawTables, TableStore, new_run_root
 
@@ -177,8 +179,8 @@ def seller_terms_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cash_flow_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
-    scenarios = spark.createDataFrame(
-        list(analytics.DEFAULT_SCENARIOS), "scenario_id int, max_installments int, extra_days int"
+    scenarios = literal_frame(
+        spark, analytics.DEFAULT_SCENARIOS, "scenario_id int, max_installments int, extra_days int"
     )
     return analytics.cash_flow_scenarios(_models(spark, base_dir).lines, scenarios)
 
@@ -323,28 +325,51 @@ def check_sums_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def data_quality_tests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the tested models and count the failing rows of each of the ten declared tests."""
+    """Build the tested models and count the failing rows of each of the ten declared tests.
+
+    The tests are folded into three aggregations (orders, sales, items)
+    instead of one pass per test: order rows carry not-null and
+    lookup-match flags, and the installment test counts, per sale without a
+    total, the installment rows its split would produce.
+    """
     m = _models(spark, base_dir)
-    orders = m.bronze_orders
-    not_null = orders.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"{c}_not_null") for c in ORDER_REQUIRED],
+    status_ids = m.raw.order_status.select(F.col("id").alias("status_id"), F.lit(True).alias("_status_found"))
+    payment_ids = m.raw.payment_options.select(
+        F.col("id").alias("payment_option_id"), F.lit(True).alias("_payment_found")
+    )
+    flagged = m.bronze_orders.join(bounded_broadcast(status_ids.distinct()), "status_id", "left").join(
+        bounded_broadcast(payment_ids.distinct()), "payment_option_id", "left"
     )
-    unique = checks.check_unique(orders, ["id"]).agg(F.count(F.lit(1)).alias("id_unique"))
-    status_fk = checks.check_relationship(orders, "status_id", m.raw.order_status).agg(
-        F.count(F.lit(1)).alias("status_id_in_status")
+    orphan_status = F.col("status_id").isNotNull() & F.col("_status_found").isNull()
+    orphan_payment = F.col("payment_option_id").isNotNull() & F.col("_payment_found").isNull()
+    per_id = flagged.groupBy("id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"{c}_not_null") for c in ORDER_REQUIRED if c != "id"],
+        F.count_if(orphan_status).alias("status_id_in_status"),
+        F.count_if(orphan_payment).alias("payment_option_id_in_payment_options"),
     )
-    payment_fk = checks.check_relationship(orders, "payment_option_id", m.raw.payment_options).agg(
-        F.count(F.lit(1)).alias("payment_option_id_in_payment_options")
+    order_tests = per_id.agg(
+        F.sum(F.when(F.col("id").isNull(), F.col("_rows")).otherwise(0)).alias("id_not_null"),
+        *[F.sum(f"{c}_not_null").alias(f"{c}_not_null") for c in ORDER_REQUIRED if c != "id"],
+        F.count_if(F.col("id").isNotNull() & (F.col("_rows") > 1)).alias("id_unique"),
+        F.sum("status_id_in_status").alias("status_id_in_status"),
+        F.sum("payment_option_id_in_payment_options").alias("payment_option_id_in_payment_options"),
     )
-    usd = m.sales_info_usd.agg(F.count_if(F.col("products_value_usd").isNull()).alias("products_value_usd_not_null"))
-    installments = m.cash_in_installments.agg(
-        F.count_if(F.col("installment_value").isNull()).alias("installment_value_not_null")
+    n = F.col("installments")
+    splits_without_total = (
+        ~F.coalesce(~F.col("status").isin(*silver.CASH_IN_STATUSES), F.lit(False))
+        & (n >= 1)
+        & (F.col("products_value") + F.col("item_fee_value")).isNull()
     )
-    sums = checks.check_sums_match(m.bronze_order_items, "price", m.sales_info, "products_value").agg(
-        F.count(F.lit(1)).alias("item_sum_match")
+    sales_tests = m.lines_usd.agg(
+        F.count_if(F.col("products_value_usd").isNull()).alias("products_value_usd_not_null"),
+        F.coalesce(F.sum(F.when(splits_without_total, n)), F.lit(0)).alias("installment_value_not_null"),
+        F.sum("products_value").alias("_silver_total"),
+    )
+    item_total = m.bronze_order_items.agg(F.sum("price").alias("_bronze_total"))
+    one_row = order_tests.crossJoin(sales_tests).crossJoin(item_total).withColumn(
+        "item_sum_match", (~F.col("_bronze_total").eqNullSafe(F.col("_silver_total"))).cast("int")
     )
-    one_row = not_null.crossJoin(unique).crossJoin(status_fk).crossJoin(payment_fk).crossJoin(usd)
-    one_row = one_row.crossJoin(installments).crossJoin(sums)
     names = [
         "id_not_null",
         "user_id_not_null",
@@ -357,7 +382,12 @@ def data_quality_tests(spark: SparkSession, base_dir: str) -> DataFrame:
         "installment_value_not_null",
         "item_sum_match",
     ]
-    tests = F.array(*[F.struct(F.lit(n).alias("test_name"), F.col(n).cast("bigint").alias("failures")) for n in names])
+    tests = F.array(
+        *[
+            F.struct(F.lit(n).alias("test_name"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("failures"))
+            for n in names
+        ]
+    )
     return one_row.select(F.explode(tests).alias("t")).select("t.test_name", "t.failures")
 
 
@@ -401,7 +431,7 @@ def raw_layer_load(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     store = new_store(spark, "raw_layer")
     counts = [(name, store.write(name, frames[name])) for name in RAW_TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return literal_frame(spark, counts, "table_name string, row_count bigint")
 
 
 def warehouse_full_build(spark: SparkSession, base_dir: str) -> DataFrame:

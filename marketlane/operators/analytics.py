@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlane.functions import (
+    MONEY,
     MONEY_TOTAL,
+    round_money,
     USD_TOTAL,
     installment_due_date,
     month_start,
@@ -28,7 +30,13 @@ from marketlane.functions import (
 from marketlane.operators.joins import bounded_broadcast
 from marketlane.operators.ranking import competition_rank, small_rank
 from marketlane.operators.bronze import BRONZE_USERS_CTE
-from marketlane.operators.silver import SALES_LINES_CTE, cash_in_only, delivered_only, split_installments
+from marketlane.operators.silver import (
+    CASH_IN_STATUSES,
+    SALES_LINES_CTE,
+    cash_in_only,
+    delivered_only,
+    split_installments,
+)
 
 COUNTED_STATUSES = ("Approved", "Delivered")
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -51,8 +59,9 @@ def revenue_trend(
 ) -> DataFrame:
     """Order revenue over the trailing year by month, by quarter and in total, with period-on-period change.
 
-    Orders are aggregated once per month (at most 13 rows); quarters and the
-    total are rolled up from those rows, so the order table is scanned once.
+    Orders are aggregated once per month (at most 13 rows); each monthly row
+    is then fanned out to its month, its quarter and the total, so the order
+    pipeline runs once and the roll-up touches only those few rows.
     """
     end = F.lit(_date(as_of))
     start = F.date_add(F.add_months(end, -12), 1)  # first day of the window
@@ -60,18 +69,25 @@ def revenue_trend(
     monthly = window_orders.groupBy(month_start(F.col("order_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_transaction_value").alias("revenue")
     )
-
-    def grain(name: str, period: F.Column, source: DataFrame) -> DataFrame:
-        return source.groupBy(F.greatest(period, start).alias("period_start")).agg(
-            F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY_TOTAL).alias("revenue")
-        ).withColumn("grain", F.lit(name))
-
-    months = grain("month", F.col("month"), monthly)
-    quarters = grain("quarter", F.trunc(F.col("month"), "quarter"), monthly)
-    total = monthly.agg(F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY_TOTAL).alias("revenue")).select(
-        start.alias("period_start"), "orders", "revenue", F.lit("total").alias("grain")
-    )
-    periods = months.unionByName(quarters).unionByName(total)
+    grains = F.array(
+        F.struct(F.lit("month").alias("grain"), F.greatest(F.col("month"), start).alias("period_start")),
+        F.struct(F.lit("quarter").alias("grain"), F.greatest(F.trunc("month", "quarter"), start).alias("period_start")),
+        F.struct(F.lit("total").alias("grain"), start.alias("period_start")),
+    )
+    periods = (
+        monthly.select("orders", "revenue", F.explode(grains).alias("g"))
+        .groupBy("g.grain", "g.period_start")
+        .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"))
+    )
+    # An empty window still reports its total row.
+    empty_total = monthly.agg(F.count(F.lit(1)).alias("_months")).where("_months = 0").select(
+        F.lit("total").alias("grain"),
+        start.alias("period_start"),
+        F.lit(None).cast("bigint").alias("orders"),
+        F.lit(None).cast(MONEY_TOTAL).alias("revenue"),
+    )
+    periods = periods.unionByName(empty_total)
+    # One row per period of one grain: a window over at most a few dozen rows.
     previous = F.lag("revenue").over(Window.partitionBy("grain").orderBy("period_start"))
     with_prev = periods.withColumn("_previous", F.when(F.col("grain") != "total", previous))
     change = (F.col("revenue") - F.col("_previous")).cast(MONEY_TOTAL)
@@ -120,21 +136,23 @@ def order_status_mix(orders: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_rate(orders: DataFrame, statuses: Sequence[str] = COUNTED_STATUSES) -> DataFrame:
-    """Share of buyers with two or more counted orders, per calendar year and overall (year NULL)."""
-    per_buyer_year = (
+    """Share of buyers with two or more counted orders, per calendar year and overall (year NULL).
+
+    Each order is counted once under its year and once under the overall
+    period, so one aggregation by (period, buyer) serves both.
+    """
+    periods = F.array(F.year("order_date").cast("int"), F.lit(None).cast("int"))
+    per_buyer = (
         counted(orders, statuses)
         .where(F.col("user_id").isNotNull())
-        .groupBy(F.year("order_date").alias("year"), "user_id")
+        .select("user_id", F.explode(periods).alias("year"))
+        .groupBy("year", "user_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_buyer = per_buyer_year.groupBy("user_id").agg(F.sum("n").alias("n")).withColumn(
-        "year", F.lit(None).cast("int")
-    )
-    both = per_buyer_year.unionByName(per_buyer)
-    return both.groupBy("year").agg(
+    return per_buyer.groupBy("year").agg(
         F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("n") >= 2).alias("repeat_buyers")
     ).select(
-        F.col("year").cast("int").alias("year"),
+        "year",
         "buyers",
         "repeat_buyers",
         (F.col("repeat_buyers") / F.col("buyers")).cast("double").alias("rate"),
@@ -421,39 +439,80 @@ def fx_impact(
 # -- cash flow ----------------------------------------------------------------
 
 
+def _cents(value: F.Column) -> F.Column:
+    """A money amount as a whole number of cents (exact for two-place decimals)."""
+    return (value * F.lit(100)).cast("long")
+
+
+def _from_cents(cents: F.Column) -> F.Column:
+    return (cents.cast("decimal(28,0)") / F.lit(100)).cast(MONEY_TOTAL)
+
+
 def _cash_events(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Dated cash movements of ``sales``: installments in, seller payouts out."""
-    installments = split_installments(cash_in_only(sales)).select(
+    """Dated cash movements of ``sales`` in one pass, in cents: installments in, the seller payout out.
+
+    Each sale explodes into positions 0..n: position 0 is the payout to the
+    seller, positions 1..n its installments, split once per sale exactly as
+    ``split_installments`` does and carried as whole cents, so the
+    per-event work and the daily sums are long arithmetic in generated code. The sales pipeline is read once,
+    with no union of two branches. A sale whose status is known and outside
+    the cash-in statuses has only its payout.
+    """
+    n = F.coalesce(F.col("installments"), F.lit(0))
+    total = F.col("products_value") + F.col("item_fee_value")
+    regular_money = round_money(F.try_divide(total, n.cast("decimal(10,0)")))
+    regular = _cents(regular_money)
+    last = _cents(total - regular_money * (n - F.lit(1)).cast("decimal(10,0)"))
+    collects = ~F.coalesce(~F.col("status").isin(*CASH_IN_STATUSES), F.lit(False)) & (n >= 1)
+    positions = F.sequence(F.lit(0), F.when(collects, n).otherwise(F.lit(0)))
+    exploded = sales.select(
         *keys,
         "currency",
-        installment_due_date(F.col("order_date"), F.col("installment_number")).alias("date"),
-        F.col("installment_value").alias("inflow"),
-        F.lit(None).cast("decimal(18,2)").alias("outflow"),
-    )
-    payouts = sales.select(
+        "order_date",
+        "date_liquidation",
+        _cents(F.col("products_value")).alias("_payout"),
+        n.alias("_n"),
+        regular.alias("_regular"),
+        last.alias("_last"),
+        F.explode(positions).alias("_k"),
+    )
+    k = F.col("_k")
+    events = exploded.select(
         *keys,
         "currency",
-        F.col("date_liquidation").alias("date"),
-        F.lit(None).cast("decimal(18,2)").alias("inflow"),
-        F.col("products_value").alias("outflow"),
+        F.when(k == 0, F.col("date_liquidation"))
+        .otherwise(installment_due_date(F.col("order_date"), k))
+        .alias("date"),
+        F.when(k == 0, F.lit(None).cast("long"))
+        .when(k == F.col("_n"), F.col("_last"))
+        .otherwise(F.col("_regular"))
+        .alias("inflow_cents"),
+        F.when(k == 0, F.col("_payout")).alias("outflow_cents"),
     )
-    events = installments.unionByName(payouts)
-    return events.where(F.col("date").isNotNull() & F.coalesce("inflow", "outflow").isNotNull())
+    return events.where(F.col("date").isNotNull() & F.coalesce("inflow_cents", "outflow_cents").isNotNull())
 
 
 def _daily_balance(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key, currency and date: inflow, outflow, net and the running balance.
 
-    Events are summed per day first; the running sum then walks one row per
-    day of each currency, a calendar-bounded window.
+    Events are summed per day first (in cents); the running sum then walks
+    one row per day of each currency, a calendar-bounded window.
     """
     daily = events.groupBy(*keys, "currency", "date").agg(
-        F.coalesce(F.sum("inflow"), F.lit(0)).cast(MONEY_TOTAL).alias("inflow"),
-        F.coalesce(F.sum("outflow"), F.lit(0)).cast(MONEY_TOTAL).alias("outflow"),
+        F.coalesce(F.sum("inflow_cents"), F.lit(0)).alias("_in"),
+        F.coalesce(F.sum("outflow_cents"), F.lit(0)).alias("_out"),
     )
-    net = (F.col("inflow") - F.col("outflow")).cast(MONEY_TOTAL)
     running = Window.partitionBy(*keys, "currency").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("net", net).withColumn("balance", F.sum("net").over(running).cast(MONEY_TOTAL))
+    with_balance = daily.withColumn("_balance", F.sum(F.col("_in") - F.col("_out")).over(running))
+    return with_balance.select(
+        *keys,
+        "currency",
+        "date",
+        _from_cents(F.col("_in")).alias("inflow"),
+        _from_cents(F.col("_out")).alias("outflow"),
+        _from_cents(F.col("_in") - F.col("_out")).alias("net"),
+        _from_cents(F.col("_balance")).alias("balance"),
+    )
 
 
 def cash_flow_gap(lines: DataFrame, statuses: Sequence[str] = COUNTED_STATUSES) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 LOOKUP_MAX_ROWS = 100_000
 
 
-# Proofs already made in this process, by DataFrame: a lookup table read once is checked once.
-_PROVEN: dict[int, tuple[DataFrame, int, bool]] = {}
+# Proofs already made in this process, by plan: a lookup table is checked once per plan shape.
+_PROVEN: dict[tuple[int, int], bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
@@ -20,13 +20,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFra
     unmarked, so the planner falls back to a shuffle join (and adaptive
     execution may still broadcast it at run time when it turns out small).
     """
-    known = _PROVEN.get(id(df))
-    if known is not None and known[0] is df and known[1] == max_rows:
-        small = known[2]
-    else:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _PROVEN[id(df)] = (df, max_rows, small)
-    return F.broadcast(df) if small else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _PROVEN:
+        _PROVEN[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _PROVEN[key] else df
 
 
 def keep_unless(df: DataFrame, predicate) -> DataFrame:

@@ -30,6 +30,7 @@ from marketlane.operators.incremental import (
 )
 from marketlane.operators.joins import keep_unless
 from marketlane.plans.models import ALL_MODELS, BRONZE_MODELS
+from marketlane.sources.literals import literal_frame
 from marketlane.sources.tables import RawTables, TableStore
 
 MODEL_KEYS = {
@@ -138,8 +139,8 @@ class Warehouse:
 
     def row_counts(self, counts: dict[str, int] | None = None) -> DataFrame:
         counts = counts or {name: self.store.rows_of(name) for name in ALL_MODELS}
-        return self.spark.createDataFrame(
-            [(name, int(counts[name])) for name in ALL_MODELS], "model_name string, row_count bigint"
+        return literal_frame(
+            self.spark, [(name, int(counts[name])) for name in ALL_MODELS], "model_name string, row_count bigint"
         )
 
     # -- incremental refresh ------------------------------------------------------

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from marketlane.sources.literals import literal_frame
 from marketlane.sources.schemas import RAW_SCHEMAS, RAW_TABLES, check_schema
 
 
@@ -130,16 +131,8 @@ class TableStore:
     def _commit(self, entries: list[dict]) -> None:
         # One small append job: its output files appear only when the job commits.
         # The rows are literals, so no Python worker is involved.
-        rows = [
-            self.spark.range(1).select(
-                *[F.lit(entry[f.name]).cast(f.dataType).alias(f.name) for f in _COMMIT_SCHEMA.fields]
-            )
-            for entry in entries
-        ]
-        batch = rows[0]
-        for row in rows[1:]:
-            batch = batch.unionByName(row)
-        batch.coalesce(1).write.mode("append").json(self._log_path)
+        rows = [[entry[f.name] for f in _COMMIT_SCHEMA.fields] for entry in entries]
+        literal_frame(self.spark, rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log_path)
         self._entries().extend(entries)
 
     def _current(self, table: str) -> dict[str, dict]:
@@ -170,7 +163,7 @@ class TableStore:
         live = [e for e in parts.values() if e["path"] is not None]
         part_column = next((e["part_column"] for e in parts.values() if e["part_column"]), None)
         if not live:
-            return self.spark.createDataFrame([], schema)
+            return literal_frame(self.spark, [], schema)
         if part_column is None:
             return self.spark.read.schema(schema).parquet(live[0]["path"])
         # Partitioned: read each version folder once, naming its live partition folders.
