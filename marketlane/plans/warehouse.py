@@ -57,19 +57,23 @@ class Warehouse:
 
     # -- model definitions ------------------------------------------------------
     def bronze_rows(self, name: str, mark: dt.datetime | None = None) -> DataFrame:
-        """A bronze model over the raw rows changed at or after ``mark`` (all rows when None)."""
+        """A bronze model over the raw rows changed at or after ``mark`` (all rows when None).
+
+        Priced models follow their inputs: an item is re-priced when its
+        product or that product's seller changed, and an order when its own
+        row changed or any item that names it (before or after a move) was
+        changed or re-priced. Re-emitting an unchanged row is harmless, as
+        the upsert writes the same values.
+        """
         r = self.raw
         if name == "bronze_orders":
+            headers = r.order_headers if mark is None else self._orders_to_reprice(mark)
             return bronze.bronze_orders(
-                changed_rows(r.order_headers, mark),
-                r.order_status,
-                r.payment_options,
-                r.order_items,
-                r.products,
-                r.seller_conditions,
+                headers, r.order_status, r.payment_options, r.order_items, r.products, r.seller_conditions
             )
         if name == "bronze_order_items":
-            return bronze.bronze_order_items(changed_rows(r.order_items, mark), r.products, r.seller_conditions)
+            items = r.order_items if mark is None else self._items_to_reprice(mark)
+            return bronze.bronze_order_items(items, r.products, r.seller_conditions)
         if name == "bronze_products":
             return bronze.bronze_products(changed_rows(r.products, mark))
         if name == "bronze_seller_conditions":
@@ -80,6 +84,35 @@ class Warehouse:
             return bronze.bronze_users(changed_rows(r.buyers, mark))
         raise KeyError(name)
 
+    def _repriced_products(self, mark: dt.datetime) -> DataFrame:
+        """Ids of products whose own row or whose seller's terms changed at or after ``mark``."""
+        r = self.raw
+        changed_sellers = changed_rows(r.seller_conditions, mark).select(F.col("id").alias("seller_id"))
+        via_seller = r.products.join(changed_sellers, "seller_id", "left_semi")
+        return (
+            changed_rows(r.products, mark)
+            .select(F.col("id").alias("product_id"))
+            .unionByName(via_seller.select(F.col("id").alias("product_id")))
+            .distinct()
+        )
+
+    def _item_ids_to_reprice(self, mark: dt.datetime) -> DataFrame:
+        r = self.raw
+        changed = changed_rows(r.order_items, mark).select("id")
+        repriced = r.order_items.join(self._repriced_products(mark), "product_id", "left_semi").select("id")
+        return changed.unionByName(repriced).distinct()
+
+    def _items_to_reprice(self, mark: dt.datetime) -> DataFrame:
+        """Every version of the items to re-emit, so that their latest version can be chosen."""
+        return self.raw.order_items.join(self._item_ids_to_reprice(mark), "id", "left_semi")
+
+    def _orders_to_reprice(self, mark: dt.datetime) -> DataFrame:
+        """Every version of the orders to re-emit: changed ones and those named by re-emitted items."""
+        r = self.raw
+        named = self._items_to_reprice(mark).select(F.col("order_id").alias("id"))
+        ids = changed_rows(r.order_headers, mark).select("id").unionByName(named).distinct()
+        return r.order_headers.join(ids, "id", "left_semi")
+
     def lines_from_bronze(self) -> DataFrame:
         """Silver sales computed from the written bronze tables."""
         s = self.store
