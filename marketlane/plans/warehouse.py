@@ -56,23 +56,27 @@ class Warehouse:
         self.raw = raw
 
     # -- model definitions ------------------------------------------------------
-    def bronze_rows(self, name: str, mark: dt.datetime | None = None) -> DataFrame:
+    def bronze_rows(
+        self, name: str, mark: dt.datetime | None = None, stored_ids: DataFrame | None = None
+    ) -> DataFrame:
         """A bronze model over the raw rows changed at or after ``mark`` (all rows when None).
 
-        Priced models follow their inputs: an item is re-priced when its
-        product or that product's seller changed, and an order when its own
-        row changed or any item that names it (before or after a move) was
-        changed or re-priced. Re-emitting an unchanged row is harmless, as
-        the upsert writes the same values.
+        Priced models follow their inputs: a stored item is re-priced when its
+        product or that product's seller changed, and a stored order when any
+        item that names it (before or after a move) was changed or re-priced.
+        ``stored_ids`` are the ids the target already holds; new ids come only
+        from rows changed since the mark, so a late row still waits for a full
+        rebuild. Re-emitting an unchanged row is harmless, as the upsert writes
+        the same values.
         """
         r = self.raw
         if name == "bronze_orders":
-            headers = r.order_headers if mark is None else self._orders_to_reprice(mark)
+            headers = r.order_headers if mark is None else self._orders_to_reprice(mark, stored_ids)
             return bronze.bronze_orders(
                 headers, r.order_status, r.payment_options, r.order_items, r.products, r.seller_conditions
             )
         if name == "bronze_order_items":
-            items = r.order_items if mark is None else self._items_to_reprice(mark)
+            items = r.order_items if mark is None else self._items_to_reprice(mark, stored_ids)
             return bronze.bronze_order_items(items, r.products, r.seller_conditions)
         if name == "bronze_products":
             return bronze.bronze_products(changed_rows(r.products, mark))
@@ -96,20 +100,24 @@ class Warehouse:
             .distinct()
         )
 
-    def _item_ids_to_reprice(self, mark: dt.datetime) -> DataFrame:
+    def _item_ids_to_reprice(self, mark: dt.datetime, stored_ids: DataFrame | None) -> DataFrame:
         r = self.raw
         changed = changed_rows(r.order_items, mark).select("id")
         repriced = r.order_items.join(self._repriced_products(mark), "product_id", "left_semi").select("id")
+        if stored_ids is not None:
+            repriced = repriced.join(stored_ids, "id", "left_semi")
         return changed.unionByName(repriced).distinct()
 
-    def _items_to_reprice(self, mark: dt.datetime) -> DataFrame:
+    def _items_to_reprice(self, mark: dt.datetime, stored_ids: DataFrame | None = None) -> DataFrame:
         """Every version of the items to re-emit, so that their latest version can be chosen."""
-        return self.raw.order_items.join(self._item_ids_to_reprice(mark), "id", "left_semi")
+        return self.raw.order_items.join(self._item_ids_to_reprice(mark, stored_ids), "id", "left_semi")
 
-    def _orders_to_reprice(self, mark: dt.datetime) -> DataFrame:
-        """Every version of the orders to re-emit: changed ones and those named by re-emitted items."""
+    def _orders_to_reprice(self, mark: dt.datetime, stored_ids: DataFrame | None = None) -> DataFrame:
+        """Every version of the orders to re-emit: changed ones and stored ones named by re-emitted items."""
         r = self.raw
         named = self._items_to_reprice(mark).select(F.col("order_id").alias("id"))
+        if stored_ids is not None:
+            named = named.join(stored_ids, "id", "left_semi")
         ids = changed_rows(r.order_headers, mark).select("id").unionByName(named).distinct()
         return r.order_headers.join(ids, "id", "left_semi")
 
@@ -181,7 +189,8 @@ class Warehouse:
         """Upsert raw rows changed since the table's mark; the first run builds in full."""
         if not self.store.exists(name):
             return self.store.write(name, self.bronze_rows(name))
-        delta = self.bronze_rows(name, self._mark(name))
+        stored_ids = self.store.read(name).select("id")
+        delta = self.bronze_rows(name, self._mark(name), stored_ids)
         target = self._target(name, delta)
         return self.store.write(name, upsert(target, delta, MODEL_KEYS[name]))
 
