@@ -69,24 +69,24 @@ def revenue_trend(
     monthly = window_orders.groupBy(month_start(F.col("order_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_transaction_value").alias("revenue")
     )
+    # A literal placeholder row guarantees the total row even for an empty
+    # window; it only fans out to the total grain and adds nothing to sums.
+    placeholder = monthly.sparkSession.range(1).select(
+        F.lit(None).cast("date").alias("month"),
+        F.lit(None).cast("bigint").alias("orders"),
+        F.lit(None).cast(monthly.schema["revenue"].dataType).alias("revenue"),
+    )
     grains = F.array(
         F.struct(F.lit("month").alias("grain"), F.greatest(F.col("month"), start).alias("period_start")),
         F.struct(F.lit("quarter").alias("grain"), F.greatest(F.trunc("month", "quarter"), start).alias("period_start")),
         F.struct(F.lit("total").alias("grain"), start.alias("period_start")),
     )
+    fanned = monthly.unionByName(placeholder).select("month", "orders", "revenue", F.explode(grains).alias("g"))
     periods = (
-        monthly.select("orders", "revenue", F.explode(grains).alias("g"))
+        fanned.where(F.col("month").isNotNull() | (F.col("g.grain") == "total"))
         .groupBy("g.grain", "g.period_start")
         .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"))
     )
-    # An empty window still reports its total row.
-    empty_total = monthly.agg(F.count(F.lit(1)).alias("_months")).where("_months = 0").select(
-        F.lit("total").alias("grain"),
-        start.alias("period_start"),
-        F.lit(None).cast("bigint").alias("orders"),
-        F.lit(None).cast(MONEY_TOTAL).alias("revenue"),
-    )
-    periods = periods.unionByName(empty_total)
     # One row per period of one grain: a window over at most a few dozen rows.
     previous = F.lag("revenue").over(Window.partitionBy("grain").orderBy("period_start"))
     with_prev = periods.withColumn("_previous", F.when(F.col("grain") != "total", previous))

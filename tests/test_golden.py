@@ -160,3 +160,22 @@ def test_latest_version_wins_and_repeats_collapse(spark, tmp_path):
     orders = {r.id: r for r in m.bronze_orders.collect()}
     assert len(orders) == 4 and orders[1].status == "Refunded" and orders[1].installments == 2
     assert orders[1].interest_fee == D("1.50")
+
+
+def test_revenue_trend_grains_and_empty_window(golden):
+    from marketlane.operators import analytics
+
+    empty = analytics.revenue_trend(golden.bronze_orders).collect()
+    assert [tuple(r) for r in empty] == [("total", dt.date(2025, 1, 1), None, None, None, None)]
+    rows = {(r.grain, r.period_start): r for r in analytics.revenue_trend(golden.bronze_orders, "2024-03-31").collect()}
+    assert set(rows) == {
+        ("month", dt.date(2024, 1, 1)),
+        ("month", dt.date(2024, 2, 1)),
+        ("quarter", dt.date(2024, 1, 1)),
+        ("total", dt.date(2023, 4, 1)),
+    }
+    feb = rows[("month", dt.date(2024, 2, 1))]
+    assert (feb.orders, feb.revenue, feb.change) == (1, D("58.50"), D("-129.00"))
+    assert feb.change_pct == pytest.approx(-129.0 / 187.5)
+    total = rows[("total", dt.date(2023, 4, 1))]
+    assert (total.orders, total.revenue, total.change) == (3, D("246.00"), None)
