@@ -232,20 +232,15 @@ def top_products(lines_usd: DataFrame, k: int = 10, statuses: Sequence[str] = CO
 
 def top_sellers(lines_usd: DataFrame, k: int = 10, statuses: Sequence[str] = COUNTED_STATUSES) -> DataFrame:
     """Sellers (by id) ranked by US-dollar sales and by distinct delivered orders."""
-    lines = counted(lines_usd, statuses)
-    sales = lines.groupBy("seller_id", "seller_name").agg(
-        F.sum("products_value_usd").cast(USD_TOTAL).alias("sales_usd")
-    )
-    # Distinct orders: deduplicate (seller, order) pairs first, then count per seller.
-    delivered = (
-        lines.where(F.col("status") == "Delivered")
-        .select("seller_id", "id")
-        .distinct()
-        .groupBy("seller_id")
-        .agg(F.count(F.lit(1)).alias("delivered_orders"))
+    # Two levels in one pipeline: (seller, order) first, which also spreads a
+    # very large seller over many tasks, then per seller.
+    per_order = counted(lines_usd, statuses).groupBy("seller_id", "seller_name", "id").agg(
+        F.sum("products_value_usd").alias("_usd"),
+        F.max((F.col("status") == "Delivered").cast("int")).alias("_delivered"),
     )
-    per_seller = sales.join(delivered, "seller_id", "left").withColumn(
-        "delivered_orders", F.coalesce("delivered_orders", F.lit(0)).cast("bigint")
+    per_seller = per_order.groupBy("seller_id", "seller_name").agg(
+        F.sum("_usd").cast(USD_TOTAL).alias("sales_usd"),
+        F.count_if(F.col("_delivered") == 1).cast("bigint").alias("delivered_orders"),
     )
     # Two rank passes read the per-seller table several times; compute it once.
     per_seller = per_seller.checkpoint()
@@ -292,25 +287,28 @@ def seller_terms_correlation(
     Correlation is covariance over the product of standard deviations, with
     ``try_divide`` so that a constant column gives NULL instead of an error.
     """
-    lines = counted(lines_usd, statuses)
-    per_seller = lines.groupBy("seller_id").agg(
-        F.sum("products_value_usd").cast("double").alias("sales_usd"), F.count(F.lit(1)).cast("double").alias("units")
-    )
-    live = ratings.where(F.col("deleted_at").isNull() & F.col("rating").between(1, 5)).select(
-        F.col("order_item_id").alias("item_id"), "rating"
+    # Ratings are reduced to one row per item first, so joining them to the
+    # sales keeps one row per sale and the sales pipeline is read once.
+    live = ratings.where(F.col("deleted_at").isNull() & F.col("rating").between(1, 5))
+    per_item = live.groupBy(F.col("order_item_id").alias("item_id")).agg(
+        F.sum(F.col("rating").cast("double")).alias("_rating_sum"), F.count(F.lit(1)).alias("_rating_n")
     )
-    rated = (
-        lines.select("item_id", "seller_id")
-        .join(live, "item_id", "inner")
+    per_seller = (
+        counted(lines_usd, statuses)
+        .join(per_item, "item_id", "left")
         .groupBy("seller_id")
-        .agg(F.avg(F.col("rating").cast("double")).alias("mean_rating"))
+        .agg(
+            F.sum("products_value_usd").cast("double").alias("sales_usd"),
+            F.count(F.lit(1)).cast("double").alias("units"),
+            F.try_divide(F.sum("_rating_sum"), F.sum("_rating_n").cast("double")).alias("mean_rating"),
+        )
     )
     terms = sellers.select(
         F.col("id").alias("seller_id"),
         F.col("fee_percentage").cast("double").alias("fee_percentage"),
         F.col("days_until_liquidation").cast("double").alias("days_until_liquidation"),
     )
-    table = per_seller.join(rated, "seller_id", "left").join(terms, "seller_id", "left")
+    table = per_seller.join(terms, "seller_id", "left")
     pairs = [(t, m) for t in ("fee_percentage", "days_until_liquidation") for m in ("sales_usd", "units", "mean_rating")]
     aggs = []
     for i, (term, metric) in enumerate(pairs):

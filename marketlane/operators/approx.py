@@ -68,9 +68,12 @@ def heavy_hitter_products(
 
     Units per product are counted with partial aggregation (map-side
     combine), which is already as cheap as a sketch and exact; the total
-    comes from the same aggregated rows as one broadcast row.
+    comes from the same aggregated rows, checkpointed once, as one
+    broadcast row.
     """
     per_product = counted(lines, statuses).groupBy("product_id").agg(F.count(F.lit(1)).alias("units_estimate"))
+    # The per-product counts feed both the total and the filter; compute them once.
+    per_product = per_product.checkpoint()
     total = per_product.agg(F.sum("units_estimate").alias("_n"))
     return (
         per_product.crossJoin(F.broadcast(total))
