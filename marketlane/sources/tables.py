@@ -26,16 +26,36 @@ from marketlane.sources.literals import literal_frame
 from marketlane.sources.schemas import RAW_SCHEMAS, RAW_TABLES, check_schema
 
 
+DATE_COLUMNS = ("order_date", "birthdate", "date")
+STAMP_COLUMNS = ("created_at", "updated_at", "deleted_at")
+
+
+def coerce_temporal(df: DataFrame) -> DataFrame:
+    """Type the temporal columns that are present: dates as DATE, audit stamps as TIMESTAMP_NTZ.
+
+    Text such as '2024-03-01' or '2024-03-01 10:00:00' is parsed; columns
+    already of the right type pass unchanged, so the step is idempotent.
+    """
+    casts = {}
+    for field in df.schema.fields:
+        if field.name in DATE_COLUMNS and not isinstance(field.dataType, T.DateType):
+            casts[field.name] = F.to_date(F.col(field.name))
+        elif field.name in STAMP_COLUMNS and not isinstance(field.dataType, T.TimestampNTZType):
+            casts[field.name] = F.to_timestamp_ntz(F.col(field.name).cast("string"))
+    return df.withColumns(casts) if casts else df
+
+
 def read_source(spark: SparkSession, base_dir: str, name: str, validate: bool = False) -> DataFrame:
     """Scan one raw extract, ``<base_dir>/<name>.parquet``, with its declared schema.
 
-    With ``validate`` the file's own footer schema is compared first and a
-    mismatch raises ``SchemaMismatch``; without it the declared schema is
+    With ``validate`` the file's own footer schema is read, temporal columns
+    stored as text are typed, and any remaining difference from the declared
+    schema raises ``SchemaMismatch``. Without it the declared schema is
     imposed, which skips footer inference.
     """
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     if validate:
-        found = spark.read.parquet(path)
+        found = coerce_temporal(spark.read.parquet(path))
         check_schema(name, found.schema)
         return found
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)

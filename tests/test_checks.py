@@ -31,3 +31,27 @@ def test_sums_match_is_null_safe(spark):
     assert checks.check_sums_match(a, "x", a, "x").count() == 0
     assert checks.check_sums_match(a, "x", empty, "x").count() == 1
     assert checks.check_sums_match(empty, "x", empty, "x").count() == 0
+
+
+def test_temporal_text_is_typed_and_schemas_are_enforced(spark, tmp_path):
+    import datetime as dt
+
+    import pytest
+
+    from marketlane.sources.schemas import SchemaMismatch, check_schema
+    from marketlane.sources.tables import coerce_temporal, read_source
+
+    text = spark.createDataFrame(
+        [(1, "Delivered", "2024-03-01 10:00:00", "2024-03-02 00:00:00")],
+        "id bigint, status_name string, created_at string, updated_at string",
+    )
+    typed = coerce_temporal(text)
+    check_schema("order_status", typed.schema)
+    assert typed.first().created_at == dt.datetime(2024, 3, 1, 10, 0)
+    assert coerce_temporal(typed).schema == typed.schema
+    text.write.parquet(str(tmp_path / "order_status.parquet"))
+    assert read_source(spark, str(tmp_path), "order_status", validate=True).count() == 1
+    wrong = spark.createDataFrame([(1, 5)], "id bigint, status_name int")
+    wrong.write.parquet(str(tmp_path / "payment_options.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_source(spark, str(tmp_path), "payment_options", validate=True)
