@@ -151,6 +151,10 @@ def order_value_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.order_value_by_segment(m.bronze_orders, m.bronze_users)
 
 
+def buyer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.buyer_cohort_retention(_models(spark, base_dir).bronze_orders)
+
+
 def installment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.installment_distribution(_models(spark, base_dir).bronze_orders)
 

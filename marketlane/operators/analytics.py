@@ -159,6 +159,36 @@ def repeat_purchase_rate(orders: DataFrame, statuses: Sequence[str] = COUNTED_ST
     )
 
 
+def buyer_cohort_retention(orders: DataFrame, statuses: Sequence[str] = COUNTED_STATUSES) -> DataFrame:
+    """Monthly buyer cohorts: of the buyers whose first counted order fell in a month, how many ordered k months later.
+
+    Orders are first reduced to distinct (buyer, order month) pairs with
+    partial aggregation, so even the busiest buyer holds at most one row per
+    month; the first month per buyer is then a window over those few rows,
+    and the cohort sizes a window over the small (cohort, offset) result.
+    """
+    pairs = (
+        counted(orders, statuses)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", month_start(F.col("order_date")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    with_cohort = pairs.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    per_offset = with_cohort.groupBy(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since_first")
+    ).agg(F.count(F.lit(1)).alias("buyers"))
+    cohort_size = F.max(F.when(F.col("months_since_first") == 0, F.col("buyers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return per_offset.withColumn("cohort_buyers", cohort_size).select(
+        "cohort_month",
+        "months_since_first",
+        "buyers",
+        "cohort_buyers",
+        (F.col("buyers") / F.col("cohort_buyers")).cast("double").alias("retention"),
+    )
+
+
 def _age_band(birthdate: F.Column, as_of: dt.date) -> F.Column:
     on = F.lit(as_of)
     birthday_pending = (F.month(on) < F.month(birthdate)) | (
@@ -973,3 +1003,22 @@ ADDRESS_PARSE_FAILURES_SQL = f"""WITH {BRONZE_USERS_CTE}
 SELECT id, address, city IS NOT NULL AS city_found, state IS NOT NULL AS state_found,
        zipcode IS NOT NULL AS zipcode_found
 FROM bronze_users WHERE city IS NULL OR state IS NULL OR zipcode IS NULL"""
+
+BUYER_COHORT_RETENTION_SQL = f"""WITH {SALES_LINES_CTE},
+pairs AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM bronze_orders WHERE {COUNTED_SQL} AND user_id IS NOT NULL
+),
+cohorts AS (SELECT user_id, min(month) AS cohort_month FROM pairs GROUP BY user_id),
+per_offset AS (
+  SELECT c.cohort_month,
+         CAST(date_diff('month', c.cohort_month, p.month) AS INTEGER) AS months_since_first,
+         count(*) AS buyers
+  FROM pairs p JOIN cohorts c ON c.user_id = p.user_id
+  GROUP BY 1, 2
+)
+SELECT cohort_month, months_since_first, buyers,
+       max(buyers) FILTER (WHERE months_since_first = 0) OVER (PARTITION BY cohort_month) AS cohort_buyers,
+       CAST(buyers AS DOUBLE)
+         / max(buyers) FILTER (WHERE months_since_first = 0) OVER (PARTITION BY cohort_month) AS retention
+FROM per_offset"""

@@ -31,6 +31,7 @@ CASES = {
     "repeat_purchase_rate": (jobs.repeat_purchase_rate, analytics.REPEAT_PURCHASE_RATE_SQL),
     "order_value_by_segment": (jobs.order_value_by_segment, analytics.ORDER_VALUE_BY_SEGMENT_SQL),
     "installment_distribution": (jobs.installment_distribution, analytics.INSTALLMENT_DISTRIBUTION_SQL),
+    "buyer_cohort_retention": (jobs.buyer_cohort_retention, analytics.BUYER_COHORT_RETENTION_SQL),
     "cash_flow_gap": (jobs.cash_flow_gap, analytics.CASH_FLOW_GAP_SQL),
     "interest_coverage": (jobs.interest_coverage, analytics.INTEREST_COVERAGE_SQL),
     "fx_impact": (jobs.fx_impact, analytics.FX_IMPACT_SQL),
@@ -67,6 +68,7 @@ ODD_CASES = [
     "seller_receivables",
     "price_orders",
     "top_products",
+    "buyer_cohort_retention",
     "cash_flow_scenarios",
     "seller_terms_correlation",
     "extract_version_summary",
