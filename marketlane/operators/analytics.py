@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlane.functions import (
-    MONEY,
     MONEY_TOTAL,
     round_money,
     USD_TOTAL,
