@@ -475,6 +475,32 @@ def _from_cents(cents: F.Column) -> F.Column:
     return (cents.cast("decimal(28,0)") / F.lit(100)).cast(MONEY_TOTAL)
 
 
+CASH_COLUMNS = [
+    "status",
+    "currency",
+    "order_date",
+    "date_liquidation",
+    "installments",
+    "products_value",
+    "item_fee_value",
+]
+
+
+def spread_before_fan_out(sales: DataFrame, *extra: str) -> DataFrame:
+    """Spread the few columns a fan-out needs over the configured shuffle width.
+
+    Each sale becomes several cash events (and several scenarios); adaptive
+    execution sizes partitions before that growth, so a small pre-fan-out
+    input can end up in very few tasks. A round-robin spread over
+    ``max(cores, spark.sql.shuffle.partitions)`` partitions, on the projected
+    columns only, keeps every core busy and follows the cluster's own
+    sizing of shuffle partitions.
+    """
+    spark = sales.sparkSession
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return sales.select(*extra, *CASH_COLUMNS).repartition(width)
+
+
 def _cash_events(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Dated cash movements of ``sales`` in one pass, in cents: installments in, the seller payout out.
 
@@ -544,7 +570,7 @@ def _daily_balance(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def cash_flow_gap(lines: DataFrame, statuses: Sequence[str] = COUNTED_STATUSES) -> DataFrame:
     """Daily cash in from buyer installments against cash out to sellers, with running balance per currency."""
-    sales = counted(lines, statuses)
+    sales = spread_before_fan_out(counted(lines, statuses))
     return _daily_balance(_cash_events(sales)).select("currency", "date", "inflow", "outflow", "net", "balance")
 
 
@@ -562,7 +588,7 @@ def cash_flow_scenarios(
     handful of scenario rows is broadcast (after a row-count check) and
     crossed with the sales, so every scenario is evaluated in the same jobs.
     """
-    sales = counted(lines, statuses).crossJoin(bounded_broadcast(scenarios, 10_000))
+    sales = spread_before_fan_out(counted(lines, statuses)).crossJoin(bounded_broadcast(scenarios, 10_000))
     adjusted = sales.withColumn("installments", F.least(F.col("installments"), F.col("max_installments"))).withColumn(
         "date_liquidation", F.date_add(F.col("date_liquidation"), F.col("extra_days").cast("int"))
     )
