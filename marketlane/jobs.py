@@ -197,6 +197,11 @@ def outstanding_payables(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.outstanding_payables(_models(spark, base_dir).lines)
 
 
+def payables_fx_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _models(spark, base_dir)
+    return analytics.payables_fx_exposure(m.lines, m.raw.exchange_rates)
+
+
 def installments_outstanding(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.installments_outstanding(_models(spark, base_dir).lines)
 

@@ -305,6 +305,35 @@ def outstanding_payables(lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def payables_fx_exposure(lines: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Payouts still owed after ``as_of`` per seller currency, valued at the latest rate on or before it.
+
+    Delivered sales with a payout date after ``as_of`` are summed per stored
+    currency code (one row per code, a small set); 'USD' is taken at 1, any
+    other code at its latest known rate, and a code without one stays
+    unvalued. The per-currency rate table is broadcast after a row-count check.
+    """
+    due = delivered_only(lines).where(F.col("date_liquidation") > F.lit(_date(as_of)))
+    per_currency = due.groupBy("currency").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("products_value").cast(MONEY_TOTAL).alias("amount_due"),
+        F.min("date_liquidation").alias("next_date"),
+        F.max("date_liquidation").alias("last_date"),
+    )
+    latest = base_rates(rates, as_of).withColumnRenamed("base_rate", "rate_to_usd")
+    valued = per_currency.join(bounded_broadcast(latest), "currency", "left")
+    rate = F.when(F.col("currency") == "USD", F.lit(1).cast("decimal(9,4)")).otherwise(F.col("rate_to_usd"))
+    return valued.select(
+        "currency",
+        "sales",
+        "amount_due",
+        rate.alias("rate_to_usd"),
+        (F.col("amount_due") * rate).cast(USD_TOTAL).alias("amount_due_usd"),
+        "next_date",
+        "last_date",
+    )
+
+
 def seller_terms_correlation(
     lines_usd: DataFrame,
     sellers: DataFrame,
@@ -1047,3 +1076,20 @@ SELECT cohort_month, months_since_first, buyers,
        CAST(buyers AS DOUBLE)
          / max(buyers) FILTER (WHERE months_since_first = 0) OVER (PARTITION BY cohort_month) AS retention
 FROM per_offset"""
+
+PAYABLES_FX_EXPOSURE_SQL = f"""WITH {SALES_LINES_CTE},
+latest AS (
+  SELECT currency, arg_max(exchange_rate_to_usd, date) AS rate_to_usd FROM exchange_rates
+  WHERE date <= DATE '2025-12-31' GROUP BY currency
+),
+per_currency AS (
+  SELECT currency, count(*) AS sales, CAST(sum(products_value) AS DECIMAL(28,2)) AS amount_due,
+         min(date_liquidation) AS next_date, max(date_liquidation) AS last_date
+  FROM delivered_lines WHERE date_liquidation > DATE '2025-12-31' GROUP BY currency
+)
+SELECT p.currency, p.sales, p.amount_due,
+       CASE WHEN p.currency = 'USD' THEN CAST(1 AS DECIMAL(9,4)) ELSE l.rate_to_usd END AS rate_to_usd,
+       CAST(p.amount_due * CASE WHEN p.currency = 'USD' THEN CAST(1 AS DECIMAL(9,4)) ELSE l.rate_to_usd END
+            AS DECIMAL(38,6)) AS amount_due_usd,
+       p.next_date, p.last_date
+FROM per_currency p LEFT JOIN latest l ON l.currency = p.currency"""

@@ -40,6 +40,7 @@ CASES = {
     "cash_flow_scenarios": (jobs.cash_flow_scenarios, analytics.CASH_FLOW_SCENARIOS_SQL),
     "seller_receivables_by_id": (jobs.seller_receivables_by_id, analytics.SELLER_RECEIVABLES_BY_ID_SQL),
     "outstanding_payables": (jobs.outstanding_payables, analytics.OUTSTANDING_PAYABLES_SQL),
+    "payables_fx_exposure": (jobs.payables_fx_exposure, analytics.PAYABLES_FX_EXPOSURE_SQL),
     "installments_outstanding": (jobs.installments_outstanding, analytics.INSTALLMENTS_OUTSTANDING_SQL),
     "monthly_fee_revenue": (jobs.monthly_fee_revenue, analytics.MONTHLY_FEE_REVENUE_SQL),
     "usd_conversion_gaps": (jobs.usd_conversion_gaps, analytics.USD_CONVERSION_GAPS_SQL),
@@ -69,6 +70,7 @@ ODD_CASES = [
     "price_orders",
     "top_products",
     "buyer_cohort_retention",
+    "payables_fx_exposure",
     "cash_flow_scenarios",
     "seller_terms_correlation",
     "extract_version_summary",
