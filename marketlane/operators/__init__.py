@@ -1,0 +1 @@
+"""DataFrame operators: versions, pricing, models, incremental maintenance, checks, ranking, analyses and sketches."""

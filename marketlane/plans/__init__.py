@@ -1,0 +1 @@
+"""The model graph, the warehouse runs and the session settings the jobs assume."""

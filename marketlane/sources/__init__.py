@@ -1,0 +1 @@
+"""Reading the raw extracts and keeping versioned model tables."""
