@@ -8,8 +8,9 @@ keys before the filter, so a refunded sale leaves the delivered table and a
 shortened installment plan leaves no stale rows. Gold is rebuilt in full.
 
 Every table write goes through the store's commit log, so a run that stops
-part-way leaves only whole tables visible; ``full_build`` with the same
-``run_tag`` resumes by skipping models that run already committed.
+part-way leaves only whole tables visible. A full build commits each layer's
+tables together, and ``full_build`` with the same ``run_tag`` resumes by
+skipping the models that run already committed.
 """
 
 from __future__ import annotations
@@ -163,19 +164,34 @@ class Warehouse:
         """
         counts: dict[str, int] = {}
 
-        def build(name: str, rows_fn) -> None:
-            if run_tag is not None and self.store.tag_of(name) == run_tag:
-                counts[name] = self.store.rows_of(name)
-                return
-            sort_by = gold.RECEIVABLES_ORDER if name == "seller_receivables" else None
-            counts[name] = self.store.write(name, rows_fn(), sort_by=sort_by, tag=run_tag)
-
-        for name in BRONZE_MODELS:
-            build(name, lambda name=name: self.bronze_rows(name))
-        build("sales_info", lambda: silver.sales_info(self.lines_from_bronze()))
-        for name in ("sales_info_usd", "delivered_sales", "cash_in_installments"):
-            build(name, lambda name=name: self.silver_rows(name, self.store.read("sales_info")))
-        build("seller_receivables", lambda: gold.seller_receivables(self.store.read("delivered_sales")))
+        def build_layer(models: dict) -> None:
+            """Write a layer's models and make them current in one commit; skip those this run already has."""
+            pending = {}
+            for name, rows_fn in models.items():
+                if run_tag is not None and self.store.tag_of(name) == run_tag:
+                    counts[name] = self.store.rows_of(name)
+                else:
+                    pending[name] = rows_fn
+            if pending:
+                counts.update(self.store.write_many({name: fn() for name, fn in pending.items()}, tag=run_tag))
+
+        build_layer({name: (lambda name=name: self.bronze_rows(name)) for name in BRONZE_MODELS})
+        build_layer({"sales_info": lambda: silver.sales_info(self.lines_from_bronze())})
+        build_layer(
+            {
+                name: (lambda name=name: self.silver_rows(name, self.store.read("sales_info")))
+                for name in ("sales_info_usd", "delivered_sales", "cash_in_installments")
+            }
+        )
+        if run_tag is not None and self.store.tag_of("seller_receivables") == run_tag:
+            counts["seller_receivables"] = self.store.rows_of("seller_receivables")
+        else:
+            counts["seller_receivables"] = self.store.write(
+                "seller_receivables",
+                gold.seller_receivables(self.store.read("delivered_sales")),
+                sort_by=gold.RECEIVABLES_ORDER,
+                tag=run_tag,
+            )
         return self.row_counts(counts)
 
     def row_counts(self, counts: dict[str, int] | None = None) -> DataFrame:
