@@ -179,3 +179,24 @@ def test_revenue_trend_grains_and_empty_window(golden):
     assert feb.change_pct == pytest.approx(-129.0 / 187.5)
     total = rows[("total", dt.date(2023, 4, 1))]
     assert (total.orders, total.revenue, total.change) == (3, D("246.00"), None)
+
+
+def test_late_orders_split_all_ids_without_overlap(spark, tmp_path):
+    from marketlane.operators import analytics
+    from marketlane.operators.versions import latest_version
+
+    rows = golden_rows()
+    # Made-up late entries: order 5 entered 8 days after its date, order 6 exactly 7 days after.
+    rows["order_headers"] += [
+        (5, 2, dt.date(2024, 2, 20), 1, 5, 1, dt.datetime(2024, 2, 28, 9, 0), T0),
+        (6, 2, dt.date(2024, 2, 21), 1, 5, 1, dt.datetime(2024, 2, 28, 23, 0), T0),
+        (7, 2, dt.date(2024, 2, 21), 1, 5, 1, None, T0),
+    ]
+    raw = RawTables(spark, str(write_tables(spark, str(tmp_path), rows)))
+    flagged = analytics.late_orders(latest_version(raw.order_headers), max_delay=7).collect()
+    late = {r.id: r.delay_days for r in flagged if r.is_late}
+    accepted = {r.id for r in flagged if not r.is_late}
+    # The hand-worked orders were all entered on 2024-03-01, a month after their order dates.
+    assert late == {1: 30, 2: 30, 3: 29, 4: 29, 5: 8}
+    assert accepted == {6, 7}
+    assert not set(late) & accepted and set(late) | accepted == {r.id for r in flagged}
