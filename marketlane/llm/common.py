@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketlane.sources.tables import new_run_root
 
@@ -29,6 +34,39 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def map_texts(
+    docs: DataFrame,
+    prepare: Callable[[], Callable[[list[str | None]], Sequence[Sequence]]],
+    columns: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    rows: int = 256,
+) -> DataFrame:
+    """(id, *columns) of every row, worked out from its text in Arrow batches.
+
+    ``prepare`` runs once in each task and returns the function that turns a
+    list of texts into one list per column of ``columns`` (a DDL string). At
+    most ``rows`` texts are held as Python strings at a time. Only the id and
+    the text leave the JVM, so further columns of ``docs`` cannot clash.
+    """
+    narrow = docs.select(docs[id_column].alias("doc_id"), docs[text_column].cast("string").alias("text"))
+    id_type = narrow.schema["doc_id"].dataType.simpleString()
+    result = f"doc_id {id_type}, {columns}"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = prepare()
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                found = work(part.column(1).to_pylist())
+                arrays = [pa.array(values, type=kind) for values, kind in zip(found, kinds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0).cast(kinds[0]), *arrays], names=names)
+
+    schema = to_arrow_schema(StructType.fromDDL(result))
+    names, kinds = schema.names, schema.types
+    return narrow.mapInArrow(run, result)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder that holds ``<name>.parquet`` per table."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
