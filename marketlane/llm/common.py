@@ -40,29 +40,31 @@ def map_texts(
     columns: str,
     id_column: str = "doc_id",
     text_column: str = "text",
+    carried: Sequence[str] = (),
     rows: int = 256,
 ) -> DataFrame:
-    """(id, *columns) of every row, worked out from its text in Arrow batches.
+    """(doc_id, *carried, *columns) of every row, worked out from its text in Arrow batches.
 
     ``prepare`` runs once in each task and returns the function that turns a
     list of texts into one list per column of ``columns`` (a DDL string). At
-    most ``rows`` texts are held as Python strings at a time. Only the id and
-    the text leave the JVM, so further columns of ``docs`` cannot clash.
+    most ``rows`` texts are held as Python strings at a time. Only the id,
+    the text and the ``carried`` columns leave the JVM, so others cannot clash.
     """
-    narrow = docs.select(docs[id_column].alias("doc_id"), docs[text_column].cast("string").alias("text"))
-    id_type = narrow.schema["doc_id"].dataType.simpleString()
-    result = f"doc_id {id_type}, {columns}"
+    text = docs[text_column].cast("string").alias("text")
+    narrow = docs.select(text, docs[id_column].alias("doc_id"), *[docs[name] for name in carried])
+    result = StructType([*narrow.schema.fields[1:], *StructType.fromDDL(columns).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 part = batch.slice(start, rows)
-                found = work(part.column(1).to_pylist())
-                arrays = [pa.array(values, type=kind) for values, kind in zip(found, kinds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0).cast(kinds[0]), *arrays], names=names)
+                kept = part.columns[1:]
+                found = work(part.column(0).to_pylist())
+                arrays = [pa.array(values, type=kind) for values, kind in zip(found, kinds[len(kept) :], strict=True)]
+                yield pa.RecordBatch.from_arrays([*kept, *arrays], names=names)
 
-    schema = to_arrow_schema(StructType.fromDDL(result))
+    schema = to_arrow_schema(result)
     names, kinds = schema.names, schema.types
     return narrow.mapInArrow(run, result)
 
