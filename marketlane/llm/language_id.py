@@ -17,6 +17,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,6 +170,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, **columns: str) ->
     return map_texts(docs, lambda: work, "lang_pred string, score double, rejected boolean", **columns)
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` (text, lang, ...) whose language the model can tell.
+
+    All columns stay as they are, but a missing ``lang`` is filled in.
+    """
+
+    def run(batches):
+        for batch in batches:
+            text, lang = (batch.schema.get_field_index(name) for name in ("text", "lang"))
+            found = [model.predict(text.as_py()) for text in batch.column(text)]
+            languages = pa.array([language for language, _ in found], type=batch.schema.field(lang).type)
+            filled = batch.set_column(lang, "lang", pc.coalesce(batch.column(lang), languages))
+            yield filled.filter(pa.array([score > model.reject_up_to for _, score in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document of a folder.
 

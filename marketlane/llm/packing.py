@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -31,6 +32,8 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+# A full stop or comma behind a letter or digit and before white space. A space put before it changes no token.
+LAST_MARK = re.compile(r"[.,](?<=[^\W_][.,])(?=[ \n])")
 # Words whose tokens a Python worker remembers; beyond that it starts over.
 REMEMBERED_WORDS = 500_000
 
@@ -68,7 +71,7 @@ class WordTokenizer:
         Those of plain letters are one word each to the tokenizer, so they share one call.
         """
         plain = [word for word in words if word.isalpha() and is_latin(word)]
-        other = [word for word in words if not (word.isalpha() and is_latin(word))]
+        other = list(set(words).difference(plain))
         for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
         if plain:
@@ -82,7 +85,7 @@ class WordTokenizer:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        split = [self.lowered(text or "").replace("\n", " ").split(" ") for text in texts]
+        split = [LAST_MARK.sub(r" \g<0>", self.lowered(text or "")).replace("\n", " ").split(" ") for text in texts]
         new = {word for words in split for word in words}.difference(self.known)
         stems = {
             word: stem
@@ -90,7 +93,7 @@ class WordTokenizer:
             if (stem := word.rstrip(PUNCTUATION)) != word and stem[-1:].isalnum() and not self.has_special(word)
         }
         tails = {word[len(stem) :] for word, stem in stems.items()}
-        self.learn(sorted((new - stems.keys() | set(stems.values()) | tails).difference(self.known)))
+        self.learn(list((new - stems.keys() | set(stems.values()) | tails).difference(self.known)))
         for word, stem in stems.items():
             self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
@@ -98,6 +101,8 @@ class WordTokenizer:
 
 def is_latin(text: str) -> bool:
     """Whether all characters are below U+0100."""
+    if text.isascii():
+        return True
     try:
         text.encode("latin-1")
     except UnicodeEncodeError:
@@ -151,6 +156,16 @@ def placed(tokens: DataFrame) -> DataFrame:
     )
 
 
+def cut(begin: int, ids: bytes, length: int) -> list[tuple[int, int, int, bytes]]:
+    """(sequence_id, offset, start, ids) of each piece of a document whose tokens begin at ``begin`` in the stream."""
+    total = len(ids) // 4
+    inner = range((begin // length + 1) * length - begin, total, length)
+    return [
+        ((begin + start) // length, (begin + start) % length, start, ids[4 * start : 4 * end])
+        for start, end in zip([0, *inner], [*inner, total])
+    ]
+
+
 def pack(docs: DataFrame, definition: str, length: int = SEQUENCE_TOKENS, **columns: str) -> DataFrame:
     """The pieces into which packing cuts the documents.
 
@@ -161,35 +176,81 @@ def pack(docs: DataFrame, definition: str, length: int = SEQUENCE_TOKENS, **colu
     are each packed, and an empty table has no pieces.
     """
     rows = placed(tokenized(docs, definition, **columns))
+    names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             source, pieces = [], []
             for row, (total, begin, ids) in enumerate(zip(*[batch.column(i).to_pylist() for i in (1, 2, 3)])):
-                inner = range((begin // length + 1) * length - begin, total, length)
-                for start, end in zip([0, *inner], [*inner, total]):
+                for sequence, offset, start, part in cut(begin, ids, length):
                     source.append(row)
-                    at = begin + start
-                    pieces.append((start, end - start, total, at // length, at % length, ids[4 * start : 4 * end]))
+                    pieces.append((start, len(part) // 4, total, sequence, offset, part))
             kinds = [pa.int64()] * 5 + [pa.binary()]
             arrays = [pa.array(values, kind) for values, kind in zip(list(zip(*pieces)) or [[]] * 6, kinds)]
-            doc_ids = batch.column(0).take(pa.array(source, pa.int64()))
-            yield pa.RecordBatch.from_arrays([doc_ids, *arrays], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(source, pa.int64())), *arrays], names=names)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
     return rows.mapInArrow(
-        cut, f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+        run, f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents of a folder; each piece's tokens are given by their CRC-32.
+def packed_sequences(docs: DataFrame, definition: str, length: int = SEQUENCE_TOKENS, **columns: str) -> DataFrame:
+    """The packed sequences themselves: (sequence_id, ids, doc_ids, doc_offsets), one row per sequence.
 
-    ``tokenizer_dir`` holds the tokenizer file and defaults to ``TOKENIZER_DIR``.
+    ``ids`` has ``length`` tokens, fewer in the last sequence only. ``doc_ids``
+    names the documents in the sequence in turn, and ``doc_offsets`` says where
+    in the sequence each one's tokens begin.
     """
-    definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER).read_text()
-    pieces = pack(table(spark, folder, "documents"), definition)
+    rows = placed(tokenized(docs, definition, **columns))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    names = ["sequence_id", "offset", "ids", "doc_ids", "doc_offsets"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Join pieces that follow each other; what a sequence lacks at either end comes from other tasks."""
+
+        def record() -> pa.RecordBatch:
+            ids = np.frombuffer(b"".join(parts), "<i4")
+            values = [[sequence], [first], [ids], [doc_ids], [offsets]]
+            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names=names)
+
+        types, sequence, following = None, None, None
+        for batch in batches:
+            types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(batch.schema.types[0]), pa.list_(pa.int64())]
+            for doc_id, begin, ids in zip(*[batch.column(i).to_pylist() for i in (0, 2, 3)]):
+                for found, offset, _, part in cut(begin, ids, length):
+                    if (found, offset) != (sequence, following):
+                        if sequence is not None:
+                            yield record()
+                        sequence, first, parts, doc_ids, offsets = found, offset, [], [], []
+                    parts.append(part)
+                    doc_ids.append(doc_id)
+                    offsets.append(offset)
+                    following = offset + len(part) // 4
+        if sequence is not None:
+            yield record()
+
+    found = stored(
+        rows.mapInArrow(
+            run, f"sequence_id long, offset long, ids array<int>, doc_ids array<{kind}>, doc_offsets array<long>"
+        ),
+        "packing-sequences",
+    )
+    whole = F.size("ids") == length
+    parts = found.where(~whole).groupBy("sequence_id")
+    joined = parts.agg(F.sort_array(F.collect_list(F.struct("offset", "ids", "doc_ids", "doc_offsets"))).alias("parts"))
+    met = [F.flatten(F.col("parts")[name]).alias(name) for name in ("ids", "doc_ids", "doc_offsets")]
+    return found.where(whole).drop("offset").unionByName(joined.select("sequence_id", *met))
+
+
+def tokenizer_definition(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer's JSON text, from ``tokenizer_dir`` or else the folder that ``TOKENIZER_DIR`` names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER).read_text()
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents of a folder; each piece's tokens are given by their CRC-32."""
+    pieces = pack(table(spark, folder, "documents"), tokenizer_definition())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

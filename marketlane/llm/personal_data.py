@@ -176,7 +176,8 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text", length_column
         for batch in batches:
             at = batch.schema.get_field_index(text_column)
             kind = batch.schema.field(at).type
-            masked = (None if t is None else mask(t, find_spans(t)) for t in map(pa.Scalar.as_py, batch.column(at)))
+            texts = (value.as_py() for value in batch.column(at))
+            masked = [None if text is None else mask(text, find_spans(text)) for text in texts]
             yield batch.set_column(at, text_column, pa.array(masked, type=kind))
 
     masked = docs.mapInArrow(run, docs.schema)
