@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlane.llm.common import map_texts, stored, table
+from marketlane.llm.common import free_name, map_texts, stored, table
 from marketlane.llm.components import components
 from marketlane.llm.shingles import MinHasher, shingle_set
 
@@ -237,11 +237,9 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     groups = near_duplicates(docs, id_column=id_column, text_column=text_column)
     kept = groups.where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias(id_column)).distinct()
     one = Window.partitionBy(id_column).orderBy(F.xxhash64(text_column), F.length(text_column))
-    row = "kept_row"
-    while row in docs.columns:
-        row += "_"
+    row = free_name(docs, "kept_row")
     unique = docs.join(kept, id_column, "left_semi").withColumn(row, F.row_number().over(one)).where(F.col(row) == 1)
-    return unique.drop(row).unionByName(docs.where(F.col(id_column).isNull()))
+    return unique.select(docs.columns).unionByName(docs.where(F.col(id_column).isNull()))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,8 +32,11 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-# A full stop or comma behind a letter or digit and before white space. A space put before it changes no token.
-LAST_MARK = re.compile(r"[.,](?<=[^\W_][.,])(?=[ \n])")
+# Letters and digits that stay one character in lower case and in every normal form.
+PLAIN = "0-9A-Za-zÀ-ÖØ-öø-ÿ"
+# A full stop or comma behind one of them and before white space. A space put before it changes no token.
+LAST_MARK = re.compile(rf"[.,](?<=[{PLAIN}][.,])(?=[ \n])")
+ENDS_PLAIN = re.compile(rf"[{PLAIN}]\Z")
 # Words whose tokens a Python worker remembers; beyond that it starts over.
 REMEMBERED_WORDS = 500_000
 
@@ -90,7 +93,7 @@ class WordTokenizer:
         stems = {
             word: stem
             for word in new
-            if (stem := word.rstrip(PUNCTUATION)) != word and stem[-1:].isalnum() and not self.has_special(word)
+            if (stem := word.rstrip(PUNCTUATION)) != word and ENDS_PLAIN.search(stem) and not self.has_special(word)
         }
         tails = {word[len(stem) :] for word, stem in stems.items()}
         self.learn(list((new - stems.keys() | set(stems.values()) | tails).difference(self.known)))

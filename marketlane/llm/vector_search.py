@@ -122,6 +122,8 @@ class Shard:
         left, bar, done = np.flatnonzero(self.ids != query_id), -np.inf, 0
         for part in range(1, ROUNDS + 1):
             end = int(np.searchsorted(read, read[-1] * part / ROUNDS)) + 1
+            if end == done:  # the last segment read was longer than this part
+                continue
             chosen = order[done:end]
             postings = np.concatenate([self.segments[segment] for segment in chosen.tolist()])
             found += np.bincount(postings, np.repeat(added[done:end], self.sizes[chosen]), len(found))
