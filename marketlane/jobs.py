@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from marketlane.operators import analytics, approx, checks, pricing, silver
 from marketlane.operators.silver import SALES_LINES_CTE
 from marketlane.operators.incremental import changed_rows
-from marketlane.operators.joins import bounded_broadcast
 from marketlane.operators.versions import latest_version
 from marketlane.plans.models import Models
 from marketlane.plans.warehouse import Warehouse
@@ -270,9 +269,9 @@ def extract_version_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         frames.append(
             totals.crossJoin(ids).select(
                 F.lit(name).alias("table_name"),
-                F.col("row_count").cast("bigint"),
+                F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
                 F.col("distinct_ids").cast("bigint"),
-                F.col("repeat_rows").cast("bigint"),
+                F.coalesce("repeat_rows", F.lit(0)).cast("bigint").alias("repeat_rows"),
                 F.col("multi_version_ids").cast("bigint"),
                 "latest_update",
             )
@@ -346,8 +345,8 @@ def data_quality_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     payment_ids = m.raw.payment_options.select(
         F.col("id").alias("payment_option_id"), F.lit(True).alias("_payment_found")
     )
-    flagged = m.bronze_orders.join(bounded_broadcast(status_ids.distinct()), "status_id", "left").join(
-        bounded_broadcast(payment_ids.distinct()), "payment_option_id", "left"
+    flagged = m.bronze_orders.join(status_ids.distinct(), "status_id", "left").join(
+        payment_ids.distinct(), "payment_option_id", "left"
     )
     orphan_status = F.col("status_id").isNotNull() & F.col("_status_found").isNull()
     orphan_payment = F.col("payment_option_id").isNotNull() & F.col("_payment_found").isNull()

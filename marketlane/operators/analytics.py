@@ -26,7 +26,6 @@ from marketlane.functions import (
     installment_due_date,
     month_start,
 )
-from marketlane.operators.joins import bounded_broadcast
 from marketlane.operators.ranking import competition_rank, small_rank
 from marketlane.operators.bronze import BRONZE_USERS_CTE
 from marketlane.operators.silver import (
@@ -87,13 +86,18 @@ def revenue_trend(
         .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"))
     )
     # One row per period of one grain: a window over at most a few dozen rows.
-    previous = F.lag("revenue").over(Window.partitionBy("grain").orderBy("period_start"))
+    # A period without orders has no row, and the one after it has nothing to compare with.
+    in_turn = Window.partitionBy("grain").orderBy("period_start")
+    monthly_grain = F.col("grain") == "month"
+    begins = F.when(monthly_grain, F.trunc("period_start", "month")).otherwise(F.trunc("period_start", "quarter"))
+    follows = F.lag(begins).over(in_turn) == F.add_months(begins, F.when(monthly_grain, -1).otherwise(-3))
+    previous = F.when(follows, F.lag("revenue").over(in_turn))
     with_prev = periods.withColumn("_previous", F.when(F.col("grain") != "total", previous))
     change = (F.col("revenue") - F.col("_previous")).cast(MONEY_TOTAL)
     return with_prev.select(
         "grain",
         "period_start",
-        F.col("orders").cast("bigint").alias("orders"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         "revenue",
         change.alias("change"),
         F.when(F.col("_previous") != 0, change.cast("double") / F.col("_previous").cast("double")).alias(
@@ -321,7 +325,7 @@ def payables_fx_exposure(lines: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF
         F.max("date_liquidation").alias("last_date"),
     )
     latest = base_rates(rates, as_of).withColumnRenamed("base_rate", "rate_to_usd")
-    valued = per_currency.join(bounded_broadcast(latest), "currency", "left")
+    valued = per_currency.join(latest, "currency", "left")
     rate = F.when(F.col("currency") == "USD", F.lit(1).cast("decimal(9,4)")).otherwise(F.col("rate_to_usd"))
     return valued.select(
         "currency",
@@ -466,7 +470,7 @@ def fx_impact(
 ) -> DataFrame:
     """Actual US-dollar sales and fees against the same at a fixed base-date rate, per currency and month."""
     lines = counted(lines_usd, statuses).where(F.col("currency") != "USD")
-    base = bounded_broadcast(base_rates(rates, base_date))
+    base = base_rates(rates, base_date)
     valued = lines.join(base, "currency", "left").select(
         "currency",
         month_start(F.col("order_date")).alias("order_month"),
@@ -481,7 +485,7 @@ def fx_impact(
     spread = rates.groupBy("currency", month_start(F.col("date")).alias("order_month")).agg(
         F.stddev_samp(F.col("exchange_rate_to_usd").cast("double")).alias("rate_stddev")
     )
-    return per_month.join(bounded_broadcast(spread), ["currency", "order_month"], "left").select(
+    return per_month.join(spread, ["currency", "order_month"], "left").select(
         "currency",
         "order_month",
         "lines",
@@ -614,10 +618,10 @@ def cash_flow_scenarios(
     """Cash-flow gap under installment caps and later payouts; worst and final balance per scenario.
 
     ``scenarios`` has (scenario_id, max_installments, extra_days). The
-    handful of scenario rows is broadcast (after a row-count check) and
-    crossed with the sales, so every scenario is evaluated in the same jobs.
+    handful of scenario rows is crossed with the sales, so every scenario is
+    evaluated in the same jobs.
     """
-    sales = spread_before_fan_out(counted(lines, statuses)).crossJoin(bounded_broadcast(scenarios, 10_000))
+    sales = spread_before_fan_out(counted(lines, statuses)).crossJoin(scenarios)
     adjusted = sales.withColumn("installments", F.least(F.col("installments"), F.col("max_installments"))).withColumn(
         "date_liquidation", F.date_add(F.col("date_liquidation"), F.col("extra_days").cast("int"))
     )
@@ -755,10 +759,12 @@ periods AS (
   SELECT 'total', DATE '2025-01-01', sum(orders), sum(revenue) FROM monthly
 ),
 with_prev AS (
-  SELECT *, CASE WHEN grain <> 'total' THEN lag(revenue) OVER (PARTITION BY grain ORDER BY period_start) END AS prev
-  FROM periods
+  SELECT *, CASE WHEN grain <> 'total' AND lag(period_start) OVER in_turn
+                      = period_start - CASE grain WHEN 'month' THEN INTERVAL 1 MONTH ELSE INTERVAL 3 MONTH END
+                 THEN lag(revenue) OVER in_turn END AS prev
+  FROM periods WINDOW in_turn AS (PARTITION BY grain ORDER BY period_start)
 )
-SELECT grain, period_start, CAST(orders AS BIGINT) AS orders, CAST(revenue AS DECIMAL(28,2)) AS revenue,
+SELECT grain, period_start, CAST(coalesce(orders, 0) AS BIGINT) AS orders, CAST(revenue AS DECIMAL(28,2)) AS revenue,
        CAST(revenue - prev AS DECIMAL(28,2)) AS change,
        CASE WHEN prev <> 0 THEN CAST(revenue - prev AS DOUBLE) / CAST(prev AS DOUBLE) END AS change_pct
 FROM with_prev"""

@@ -18,6 +18,8 @@ from marketlane.operators.analytics import COUNTED_STATUSES, counted
 
 # Relative standard deviation of the distinct-count sketch: errors beyond 5% are 5 sigma away.
 DISTINCT_RSD = 0.01
+# Most sellers have few orders. This sketch stays small and nearly exact for them; its error is 0.8% at most sizes.
+SELLER_SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error about 1/10000 of the group size.
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.01
@@ -43,7 +45,7 @@ def approx_seller_distinct_orders(delivered_lines: DataFrame) -> DataFrame:
         .groupBy("seller_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("orders_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("id", SELLER_SKETCH_BITS)).cast("double").alias("orders_estimate"),
         )
     )
 

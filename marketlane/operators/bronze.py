@@ -12,7 +12,6 @@ from marketlane.functions import (
     effective_installments,
     one_line_address,
 )
-from marketlane.operators.joins import bounded_broadcast
 from marketlane.operators.pricing import CURRENT_ITEMS_CTE, INTEREST_RATE_SQL, price_items, price_orders
 from marketlane.operators.versions import latest_version
 
@@ -38,8 +37,8 @@ def label_orders(orders: DataFrame, status: DataFrame, payment_options: DataFram
     """Add ``status`` and ``payment_method`` labels; unknown or NULL ids keep the row with NULL."""
     status_labels = status.select(F.col("id").alias("status_id"), F.col("status_name").alias("status"))
     payment_labels = payment_options.select(F.col("id").alias("payment_option_id"), "payment_method")
-    return orders.join(bounded_broadcast(status_labels), "status_id", "left").join(
-        bounded_broadcast(payment_labels), "payment_option_id", "left"
+    return orders.join(status_labels, "status_id", "left").join(
+        payment_labels, "payment_option_id", "left"
     )
 
 

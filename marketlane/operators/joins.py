@@ -5,26 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables (statuses, payment options, daily rates) stay far below this.
-LOOKUP_MAX_ROWS = 100_000
-
-
-# Proofs already made in this process, by plan: a lookup table is checked once per plan shape.
-_PROVEN: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
-
-    The proof reads at most ``max_rows + 1`` rows. A larger side is returned
-    unmarked, so the planner falls back to a shuffle join (and adaptive
-    execution may still broadcast it at run time when it turns out small).
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _PROVEN:
-        _PROVEN[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _PROVEN[key] else df
-
 
 def keep_unless(df: DataFrame, predicate) -> DataFrame:
     """Remove rows for which ``predicate`` is TRUE; rows where it is NULL stay.

@@ -48,31 +48,11 @@ def _bounds_at_or_below(bounds: F.Column, value: F.Column, size: int) -> F.Colum
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
 
 
-# Up to this many rows, one task ranks the whole input with a plain window.
-SINGLE_TASK_ROWS = 200_000
-
-
-def competition_rank(
-    df: DataFrame,
-    value: str,
-    rank_column: str,
-    ranges: int = RANGES,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
+def competition_rank(df: DataFrame, value: str, rank_column: str, ranges: int = RANGES) -> DataFrame:
     """Add ``rank_column``: competition rank of ``value`` descending, NULLs last.
 
-    An input proven to hold at most ``single_task_rows`` rows (the proof
-    reads at most that many plus one) is ranked by one plain window; a larger
-    one by value ranges as described above. Pass a checkpointed ``df``: it is
-    read more than once.
+    No single-task step grows with ``df``. Pass a checkpointed ``df``: it is read more than once.
     """
-    if single_task_rows and df.limit(single_task_rows + 1).count() <= single_task_rows:
-        return small_rank(df, value, rank_column)
-    return ranged_rank(df, value, rank_column, ranges)
-
-
-def ranged_rank(df: DataFrame, value: str, rank_column: str, ranges: int = RANGES) -> DataFrame:
-    """Competition rank descending (NULLs last) through value ranges; no single-task step grows with ``df``."""
     v = F.col(value)
     counts = df.where(v.isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     fractions = [i / ranges for i in range(1, ranges)]

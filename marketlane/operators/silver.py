@@ -15,7 +15,7 @@ from marketlane.functions import (
     sale_key,
 )
 from marketlane.operators.bronze import BRONZE_ORDERS_CTE
-from marketlane.operators.joins import bounded_broadcast, keep_unless
+from marketlane.operators.joins import keep_unless
 
 SALES_INFO_COLUMNS = [
     "unique_id",
@@ -171,7 +171,7 @@ def with_usd(lines: DataFrame, rates: DataFrame) -> DataFrame:
     day_rates = rates.select(
         F.col("date").alias("order_date"), "currency", "exchange_rate_to_usd"
     ).dropDuplicates(["order_date", "currency"])
-    joined = lines.join(bounded_broadcast(day_rates, 1_000_000), ["order_date", "currency"], "left")
+    joined = lines.join(day_rates, ["order_date", "currency"], "left")
     is_usd = F.col("currency") == F.lit("USD")
     rate = F.col("exchange_rate_to_usd")
 

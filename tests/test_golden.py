@@ -166,7 +166,7 @@ def test_revenue_trend_grains_and_empty_window(golden):
     from marketlane.operators import analytics
 
     empty = analytics.revenue_trend(golden.bronze_orders).collect()
-    assert [tuple(r) for r in empty] == [("total", dt.date(2025, 1, 1), None, None, None, None)]
+    assert [tuple(r) for r in empty] == [("total", dt.date(2025, 1, 1), 0, None, None, None)]
     rows = {(r.grain, r.period_start): r for r in analytics.revenue_trend(golden.bronze_orders, "2024-03-31").collect()}
     assert set(rows) == {
         ("month", dt.date(2024, 1, 1)),

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlane import jobs
-from marketlane.operators.ranking import competition_rank, ranged_rank
+from marketlane.operators.ranking import competition_rank
 
 
 def _window_rank(df):
@@ -23,16 +23,15 @@ def test_ranged_rank_equals_window_rank_with_ties_and_nulls(spark):
     df = spark.createDataFrame(list(enumerate(values)), "k long, v long").checkpoint()
     want = _window_rank(df)
     for ranges in (2, 16, 256):
-        got = {r.k: r.rk for r in ranged_rank(df, "v", "rk", ranges).collect()}
+        got = {r.k: r.rk for r in competition_rank(df, "v", "rk", ranges).collect()}
         assert got == want, ranges
-    assert {r.k: r.rk for r in competition_rank(df, "v", "rk").collect()} == want
 
 
 def test_ranged_rank_on_decimals_and_a_single_value(spark):
     df = spark.createDataFrame([(i, "1.50") for i in range(5)] + [(9, None)], "k long, v string").select(
         "k", F.col("v").cast("decimal(38,6)").alias("v")
     )
-    got = {r.k: r.rk for r in ranged_rank(df, "v", "rk", 8).collect()}
+    got = {r.k: r.rk for r in competition_rank(df, "v", "rk", 8).collect()}
     assert got == {0: 1, 1: 1, 2: 1, 3: 1, 4: 1, 9: 6}
 
 
