@@ -12,8 +12,9 @@ of at least ``SIMILARITY``; documents that links connect form a group.
 4. The remaining pairs are confirmed on their full shingle sets.
 
 A band shared by many documents is never expanded into all its pairs. First,
-each member is compared with the band's smallest member only, which links most
-large groups of copies. Then only members that are still in different groups are
+each member is compared with one leader of the band only. Bands choose their
+leaders independently, so each document meets several, which links most large
+groups of copies. Then only members that are still in different groups are
 compared with each other, so no group is split for want of a comparison. The
 pruning happens inside the join, which hands on only pairs that may be links.
 """
@@ -165,17 +166,19 @@ def near_duplicates(docs: DataFrame, **columns: str) -> DataFrame:
     )
     looks = texts.select("id", "look")
 
-    # Bands that at least two classes share, with all their members.
+    # Bands that at least two classes share, with all their members and a leader.
     banded = texts.select(F.explode("bands").alias("band"), "id")
-    shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = stored(banded.join(shared, "band").select("band", "id", "first"), "duplicate-bands")
-
-    # First round: each member with the smallest one.
-    near = members.where("id != first").select("id", "first").distinct()
-    near = near.join(looks.select("id", F.col("look").alias("left")), "id").join(
-        looks.select(F.col("id").alias("first"), F.col("look").alias("right")), "first"
-    )
-    pairs = near.where(may_be_linked("left", "right")).select(F.col("first").alias("a"), F.col("id").alias("b"))
+    leader = F.min_by("id", F.xxhash64("id", "band"))
+    shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), leader.alias("leader"))
+    shared = shared.where("first < last").select("band", "leader")
+    members = stored(banded.join(shared, "band").select("band", "id", "leader"), "duplicate-bands")
+
+    # First round: each member with the leaders of its bands.
+    near = members.where("id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+    near = near.distinct()
+    for end, look in (("a", "left"), ("b", "right")):
+        near = near.join(looks.select(F.col("id").alias(end), F.col("look").alias(look)), end)
+    pairs = near.where(may_be_linked("left", "right")).select("a", "b")
     groups = stored(components(confirmed(pairs, docs, **columns)), "duplicate-groups")
 
     # Second round: members of bands that still hold several groups. All but those of the
