@@ -30,7 +30,7 @@ DIMENSIONS = 16
 GRAMS = (3, 4)
 BLOCK_BYTES = 1 << 20
 
-# Training sample: about this many texts of each language, none longer than MAX_TRAIN_BYTES.
+# Training sample: about this many texts of each language, with excerpts of MAX_TRAIN_BYTES from longer ones.
 TEXTS_PER_LANGUAGE = 600
 MAX_TRAIN_BYTES = 20_000
 EPOCHS = 6
@@ -54,6 +54,10 @@ def as_bytes(text: str) -> np.ndarray:
     return np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
 
 
+def has_letters(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max())
     return odds / odds.sum()
@@ -79,8 +83,8 @@ class LanguageModel:
         return total / max(runs, 1)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """(language, calibrated probability); ``und`` and 0 for a text without letters."""
-        if not text or not self.languages or not any(map(str.isalpha, text)):
+        """(language, calibrated probability); ``und`` and 0 for a text without letters or if no language was learned."""
+        if not self.languages or not has_letters(text):
             return UNKNOWN, 0.0
         chances = softmax(self.logits(text) * self.scale)
         best = int(chances.argmax())
@@ -173,16 +177,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel, **columns: str) ->
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs`` (text, lang, ...) whose language the model can tell.
 
-    All columns stay as they are, but a missing ``lang`` is filled in.
+    All columns stay as they are, but a missing ``lang`` is filled in. A model
+    that has learned no language can't tell any apart, so every row with a letter
+    is kept.
     """
 
+    def kept(text: str | None, score: float) -> bool:
+        return score > model.reject_up_to if model.languages else has_letters(text)
+
     def run(batches):
         for batch in batches:
             text, lang = (batch.schema.get_field_index(name) for name in ("text", "lang"))
-            found = [model.predict(text.as_py()) for text in batch.column(text)]
+            texts = batch.column(text).to_pylist()
+            found = [model.predict(text) for text in texts]
             languages = pa.array([language for language, _ in found], type=batch.schema.field(lang).type)
             filled = batch.set_column(lang, "lang", pc.coalesce(batch.column(lang), languages))
-            yield filled.filter(pa.array([score > model.reject_up_to for _, score in found], pa.bool_()))
+            yield filled.filter(pa.array([kept(text, score) for text, (_, score) in zip(texts, found)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -33,7 +33,7 @@ WINDOWS = HALF // STRIDE  # filter positions in half a chunk
 PAD = 256  # an embedding row of its own, after those of the 256 byte values
 SLICE_BYTES = 1 << 20  # texts are embedded in slices of about this size
 
-# Training sample: about this many texts of each label, none longer than MAX_TRAIN_BYTES.
+# Training sample: about this many texts of each label, with excerpts of MAX_TRAIN_BYTES from longer ones.
 TEXTS_PER_LABEL = 1000
 MAX_TRAIN_BYTES = 20_000
 EPOCHS = 14

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlane.llm import language_id, quality_model
+from marketlane.llm.training import labelled_texts
 
 
 def remainder(doc_id: int, folds: int) -> int:
@@ -79,3 +80,20 @@ def test_odd_rows_and_empty_tables(spark):
     assert language_id.identify_languages(docs.limit(0), languages).count() == 0
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert language_id.train_on(unlabelled).languages == []
+
+
+def test_long_texts_are_learned_from_excerpts(spark):
+    words = {"de": "der Hund und die Kätze ", "en": "the dog and the cat "}
+    rows = [(i, lang, f"{i} " + words[lang] * 2000 + "end") for i, lang in enumerate(["de", "en"] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    sample = labelled_texts(docs, docs.selectExpr("doc_id", "lang AS label"), 100, 20_000)
+    assert [label for _, label in sample] == [lang for _, lang, _ in rows]
+    assert all(19_000 < len(text.encode()) <= 20_010 and text.startswith(f"{i} ") and text.endswith("end") for i, (text, _) in enumerate(sample))
+    model = language_id.train_on(docs)
+    assert [model.predict(text)[0] for text in words.values()] == ["de", "en"]
+    assert language_id.keep_identified(docs, model).count() == len(rows)
+
+
+def test_rows_with_letters_stay_if_no_language_was_learned(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in language_id.keep_identified(docs, language_id.train_on(docs)).collect()] == [1]
