@@ -12,6 +12,7 @@ below the root only on those under a differing branch.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
 import zlib
@@ -25,6 +26,7 @@ from marketlane.llm.common import stored
 
 RECORD_END = "\r\n\r\n"
 READ_BYTES = 1 << 16
+GZIP = b"\x1f\x8b\x08"
 FILE_GROUPS = 1024
 # Ranges of offsets by the bits that an offset loses: 256 MB, 16 MB and 1 MB.
 RANGES = {"range_256m": 28, "range_16m": 24, "range_1m": 20}
@@ -56,23 +58,61 @@ def write_archive(records: DataFrame, path: str) -> None:
     records.write.options(**options).text(path)
 
 
-def unpacked(content: bytes) -> Iterator[bytes]:
-    """The bytes of a file in parts, decompressed if it is gzip; ends early where the compressed data is broken."""
-    if content[:2] != b"\x1f\x8b":
+def unpacked(content: bytes, at: int = 0, members: list[tuple[int, int]] | None = None) -> Iterator[bytes]:
+    """The bytes of a file in parts, decompressed if it is gzip; ends early where the compressed data is broken.
+
+    Reading begins at the gzip member at ``at``. ``members`` receives the position
+    of each member, in the decompressed bytes and in the file. A last entry says
+    where reading ended: at the end of the file or at the start of a broken member.
+    """
+    members = [] if members is None else members
+    # A gzip file may be damaged in its first bytes, so other members tell it from a plain one too.
+    if not at and not content.startswith(GZIP) and (content.startswith(b"WARC/") or next_member(content, 0) == len(content)):
+        members.append((0, 0))
         yield content
+        members.append((len(content), len(content)))
         return
-    at, reader = 0, zlib.decompressobj(31)
-    try:
-        while at < len(content):
-            packed = content[at : at + READ_BYTES]
-            part = reader.decompress(packed)
-            at += len(packed)
-            if reader.eof:  # each record may be compressed on its own
-                at -= len(reader.unused_data)
-                reader = zlib.decompressobj(31)
+    done = 0
+    while at < len(content):
+        members.append((done, at))
+        reader, next_at, broken = zlib.decompressobj(31), at, False
+        while not (reader.eof or broken) and next_at < len(content):
+            packed = content[next_at : next_at + READ_BYTES]
+            before = reader.copy()
+            try:
+                part = reader.decompress(packed)
+            except zlib.error:
+                part, broken = readable(before, packed), True
+            next_at += len(packed) - len(reader.unused_data)
+            done += len(part)
             yield part
+        if broken or not reader.eof:
+            break
+        at = next_at  # each record may be compressed on its own
+    members.append((done, at))
+
+
+def readable(reader: zlib._Decompress, packed: bytes) -> bytes:
+    """What ``reader`` makes of compressed bytes up to the one it fails at."""
+    found = bytearray()
+    try:
+        for i in range(len(packed)):
+            found += reader.decompress(packed[i : i + 1])
     except zlib.error:
-        return
+        pass
+    return bytes(found)
+
+
+def next_member(content: bytes, at: int) -> int:
+    """Position of the first gzip member from ``at`` on that begins with a record, or the size of the file."""
+    while (at := content.find(GZIP, at)) >= 0:
+        try:
+            if zlib.decompressobj(31).decompress(content[at : at + READ_BYTES], 5) == b"WARC/":
+                return at
+        except zlib.error:
+            pass
+        at += 1
+    return len(content)
 
 
 def split_records(parts: Iterator[bytes]) -> Iterator[tuple[int, bytes]]:
@@ -111,29 +151,49 @@ def split_records(parts: Iterator[bytes]) -> Iterator[tuple[int, bytes]]:
         offset += size
 
 
+def file_records(content: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """(member, offset, record) of every record of a file, and of every broken gzip member as it is stored.
+
+    ``member`` is where the gzip member begins in which the record begins, 0 in a
+    plain file. ``offset`` adds the record's position in the decompressed member,
+    so damage to one member does not move the records of the next.
+    """
+    at = 0
+    while at < len(content):
+        members: list[tuple[int, int]] = []
+        for start, record in split_records(unpacked(content, at, members)):
+            begun, member = members[bisect.bisect(members, (start, len(content))) - 1]
+            yield member, member + start - begun, record
+        done, at = members[-1]
+        if at < len(content):
+            following = next_member(content, at + 1)
+            yield at, at + done - members[-2][0], content[at:following]
+            at = following
+
+
 def record_hashes(spark: SparkSession, path: str) -> DataFrame:
-    """(file, offset, length, record_id, hash) of every record below ``path``.
+    """(file, member, offset, length, record_id, hash) of every record below ``path``, placed as in :func:`file_records`.
 
     Files are named by their path in the archive, without the unique part that
     Spark gives to the files of one write. A file is held by one task at a time.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    names = ["path", "offset", "length", "record_id", "hash"]
+    names = ["path", "member", "offset", "length", "record_id", "hash"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0), batch.column(1)):
                 rows = []
-                for offset, record in split_records(unpacked(content.as_py())):
+                for member, offset, record in file_records(content.as_py()):
                     named = _RECORD_ID.search(record, 0, 4096)
                     record_id = named[1].decode("utf-8", "replace") if named else None
-                    rows.append((name.as_py(), offset, len(record), record_id, hashlib.sha256(record).digest()))
-                kinds = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+                    rows.append((name.as_py(), member, offset, len(record), record_id, hashlib.sha256(record).digest()))
+                kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
                 columns = zip(*rows) if rows else [[]] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
     found = files.select("path", "content").mapInArrow(
-        run, "path string, offset long, length long, record_id string, hash binary"
+        run, "path string, member long, offset long, length long, record_id string, hash binary"
     )
     base = path.rstrip("/").rsplit("/", 1)[-1]
     inside = F.substring_index("path", f"/{base}/", -1)
@@ -152,14 +212,14 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
         F.pmod(F.xxhash64("file"), F.lit(FILE_GROUPS)).alias("file_group"),
         *[F.shiftright("offset", bits).alias(name) for name, bits in RANGES.items()],
     )
-    levels, child = [placed], "offset"
+    levels, child = [placed], F.struct("offset", "member")
     for depth in range(len(STEPS), 0, -1):
-        children = F.sort_array(F.collect_list(F.struct(F.col(child).alias("name"), F.hex("hash").alias("hash"))))
+        children = F.sort_array(F.collect_list(F.struct(child.alias("name"), F.hex("hash").alias("hash"))))
         listed = F.array_join(F.transform(children, lambda x: F.concat_ws(":", x["name"].cast("string"), x["hash"])), ",")
         level = levels[0].groupBy(STEPS[:depth]).agg(F.sha2(listed.cast("binary"), 256).cast("binary").alias("hash"))
         # The level above the records has one row per range; all others are worked out from it.
         levels.insert(0, stored(level, "archive-tree") if depth == len(STEPS) else level)
-        child = STEPS[depth - 1]
+        child = F.col(STEPS[depth - 1])
     return levels
 
 
@@ -168,14 +228,16 @@ def audit(spark: SparkSession, first_path: str, second_path: str) -> DataFrame:
 
     ``damage`` is ``changed``, or ``missing`` or ``added`` as seen from the first
     replica. Equal replicas give an empty result. An added or lost byte moves all
-    later records of its file, which then differ too.
+    later records of its file, which then differ too. A gzip member that can't be
+    decompressed to its end is listed as a record of its own, besides those read
+    from it before the damage; reading goes on at the next member.
     """
     trees = [hash_tree(stored(record_hashes(spark, path), "archive-hashes")) for path in (first_path, second_path)]
     branches = None
     for depth, sides in enumerate(zip(*trees)):
         if branches is not None:
             sides = [side.join(branches, STEPS[:depth], "left_semi") for side in sides]
-        keys = STEPS[: depth + 1] if depth < len(STEPS) else [*STEPS, "offset"]
+        keys = STEPS[: depth + 1] if depth < len(STEPS) else [*STEPS, "member", "offset"]
         first, second = (
             side.select(*keys, F.struct(*[c for c in side.columns if c not in keys]).alias(name))
             for side, name in zip(sides, ("first", "second"))

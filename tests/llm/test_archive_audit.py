@@ -64,6 +64,31 @@ def test_a_broken_header_and_broken_compression(spark, replicas):
     damage = found(spark, replicas)
     assert ("a.warc", "<urn:page:1>", "changed") in damage
     assert all(name != "a.warc" or record_id in ("<urn:page:1>",) for name, record_id, _ in damage)
+    assert [row for row in damage if row[0] == "b.warc.gz"] == [("b.warc.gz", None, "added")]
+
+
+@pytest.mark.parametrize("place", [0, 2, 0.5, -6])
+def test_a_flipped_byte_in_a_compressed_record(spark, replicas, place):
+    """Only the damaged record differs, and damage at the same place in both replicas hides nothing behind it."""
+    members = [gzip.compress(record(i + 10, body)) for i, body in enumerate(BODIES)]
+    at = int(len(members[3]) * place) if place == 0.5 else place % len(members[3])
+
+    def flipped(mask: int) -> bytes:
+        return members[3][:at] + bytes([members[3][at] ^ mask]) + members[3][at + 1 :]
+
+    def write(replica, *parts: bytes) -> None:
+        (replica / "b.warc.gz").write_bytes(b"".join(parts))
+
+    write(replicas[1], *members[:3], flipped(64), *members[4:])
+    damage = audit(spark, *map(str, replicas)).collect()
+    start = sum(map(len, members[:3]))
+    assert damage and all(start <= r.offset <= start + len(record(13, BODIES[3])) for r in damage)
+    assert {r.record_id for r in damage} <= {"<urn:page:13>", None}
+    write(replicas[0], *members[:3], flipped(64), *members[4:])
+    assert found(spark, replicas) == []
+    changed = gzip.compress(record(16, b"LAST"))
+    write(replicas[1], *members[:3], flipped(64), *members[4:6], changed)
+    assert found(spark, replicas) == [("b.warc.gz", "<urn:page:16>", "changed")]
 
 
 def test_archives_written_from_pages(spark, tmp_path):
