@@ -185,7 +185,8 @@ def record_hashes(spark: SparkSession, path: str) -> DataFrame:
             for name, content in zip(batch.column(0), batch.column(1)):
                 rows = []
                 for member, offset, record in file_records(content.as_py()):
-                    named = _RECORD_ID.search(record, 0, 4096)
+                    head = record.find(b"\r\n\r\n")
+                    named = _RECORD_ID.search(record, 0, head if head >= 0 else len(record))
                     record_id = named[1].decode("utf-8", "replace") if named else None
                     rows.append((name.as_py(), member, offset, len(record), record_id, hashlib.sha256(record).digest()))
                 kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]

@@ -50,6 +50,13 @@ def test_a_changed_byte(spark, replicas):
     assert found(spark, replicas) == [("a.warc", "<urn:page:3>", "changed")]
 
 
+def test_a_record_id_behind_a_long_address(spark, replicas):
+    for replica, body in zip(replicas, (b"one", b"two")):
+        address = b"WARC/1.0\r\nWARC-Target-URI: http://a/" + b"x" * 10_000
+        (replica / "c.warc").write_bytes(record(20, body).replace(b"WARC/1.0", address, 1))
+    assert found(spark, replicas) == [("c.warc", "<urn:page:20>", "changed")]
+
+
 def test_missing_and_added_records_and_files(spark, replicas):
     path = replicas[1] / "a.warc"
     path.write_bytes(path.read_bytes().removesuffix(record(6, b"last")))
