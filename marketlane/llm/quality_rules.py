@@ -22,11 +22,15 @@ SPACES = " \t\n\v\f\r"
 
 # Bytes from which a band applies, then its lowest and highest ratio of size to compressed size.
 BANDS = (
-    (0, 0.0, 2.5),
-    (256, 1.1, 2.5),
-    (1024, 1.25, 2.7),
-    (4096, 1.4, 3.0),
-    (32768, 1.4, 3.3),
+    (0, 1.18, 2.5),
+    (256, 1.2, 2.5),
+    (320, 1.25, 2.5),
+    (448, 1.3, 2.5),
+    (512, 1.38, 2.5),
+    (768, 1.42, 2.5),
+    (1024, 1.6, 2.7),
+    (4096, 1.6, 3.0),
+    (32768, 1.6, 3.3),
 )
 CHUNK_BYTES = 4096
 # Rejected if more than this share of a text's chunks lies outside their band.

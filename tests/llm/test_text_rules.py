@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 from collections import Counter
@@ -83,12 +84,13 @@ def test_counts_of_odd_texts(spark):
 
 def test_compression_tells_repetition_and_noise_from_prose(spark, texts):
     prose = max((t for t in texts.values() if t and plain_counts(t)[4] == 0 and plain_counts(t)[2] == 0), key=len)
-    noise = " ".join(hashlib.sha256(str(i).encode()).hexdigest()[:9] + chr(200 + i % 50) for i in range(2000))
+    # Random bytes, made up for the test, as base64 in groups of ten letters.
+    encoded = base64.b64encode(b"".join(hashlib.sha256(str(i).encode()).digest() for i in range(1000))).decode()
+    noise = " ".join(encoded[i : i + 10] for i in range(0, len(encoded), 10))
     near_repeats = " ".join(f"the offer number {i} ends on friday at noon in every shop" for i in range(300))
-    docs = spark.createDataFrame(list(enumerate([prose, noise, near_repeats])), "doc_id long, text string")
+    docs = spark.createDataFrame(list(enumerate([prose, near_repeats, *(noise[:size] for size in (600, 700, 1100, 2000, 4000, 20_000))])), "doc_id long, text string")
     verdicts = {r.doc_id: r.kept for r in quality_rules(docs).collect()}
-    assert verdicts[0] and not verdicts[2]
-    assert noise and verdicts[1] in (True, False)
+    assert verdicts.pop(0) and len(verdicts) == 7 and not any(verdicts.values())
 
 
 def check_spans(row, text):
