@@ -34,6 +34,17 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Characters of an account number by country, without spaces.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 
@@ -86,6 +97,24 @@ def is_iban(span: str) -> bool:
     return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def find_ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of valid account numbers, without the upper-case words and numbers that follow them.
+
+    The search goes on right behind a number, or behind the first group of a span that is none.
+    """
+    at = 0
+    while found := _IBAN.search(text, at):
+        start, end = found.span()
+        places = [i for i in range(start, end) if text[i] != " "]
+        length = _IBAN_LENGTHS.get(text[start : start + 2], len(places))
+        if length < len(places) and text[places[length - 1] + 1] == " ":
+            end = places[length - 1] + 1
+        valid = is_iban(text[start:end])
+        at = end if valid else start + 4
+        if valid:
+            yield start, end
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data: how to find it, confirm it and score it."""
@@ -103,7 +132,7 @@ KINDS = (
     Kind("ip", matches(_IP), is_ip, 0.6, ("ip", "address", "host", "server")),
     Kind("card", matches(_CARD), is_card, 0.6, ("card", "visa", "credit", "payment", "karte", "carte", "tarjeta")),
     Kind("phone", matches(_PHONE), is_phone, 0.6, ("phone", "call", "tel", "mobile", "fax")),
-    Kind("iban", matches(_IBAN), is_iban, 0.6, ("iban", "account", "bank", "konto", "compte", "cuenta")),
+    Kind("iban", find_ibans, lambda span: True, 0.6, ("iban", "account", "bank", "konto", "compte", "cuenta")),
     Kind("ssn", matches(_SSN), lambda span: True, 0.2, ("ssn", "social security", "social-security")),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")

@@ -123,6 +123,15 @@ def test_validators_and_context():
     assert find_spans("order 123-45-6789") == []
 
 
+@pytest.mark.parametrize("after", ["", " BIC CAIXESBB", " BANK 12", " 2100", ", BIC", " AT61 1904 3002 3457 3201 BIC"])
+@pytest.mark.parametrize("before", ["", "REF AB12 3456 7890 "])
+def test_account_numbers_end_where_their_country_says(before, after):
+    # Example numbers from the public description of the format.
+    text = f"{before}ES91 2100 0418 4502 0005 1332{after}"
+    masked = f"{before}<IBAN>{after}".replace("AT61 1904 3002 3457 3201", "<IBAN>")
+    assert mask(text, [span for span in find_spans(text) if span[2] == "iban"]) == masked
+
+
 def test_masking_keeps_the_rest(spark):
     text = "Write to a.b@example.org or call +49 30 1234567 now"
     assert mask(text, find_spans(text)) == "Write to <EMAIL> or call <PHONE> now"
