@@ -32,6 +32,9 @@ CONTENT_WORDS = frozenset("article content entry post story main body text".spli
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ROLE = re.compile(r"""\brole\s*=\s*["']?([^"'>]*)""", re.I)
+# Names such as "has-sidebar" and "no-comments" describe the layout around them.
+_LAYOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]+", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
@@ -53,28 +56,44 @@ class Block:
 
 @dataclass
 class _Open:
-    """An element not yet closed, with what it and the elements around it say."""
+    """An element not yet closed, with what it and the elements around it say.
+
+    ``named_aside`` rests on a class or id only, which may name the layout of a
+    wrapper around the article.
+    """
 
     name: str
-    aside: bool
-    content: bool
+    sure_aside: bool = False
+    named_aside: bool = False
+    content: bool = False
+    article: bool = False
+
+    @property
+    def aside(self) -> bool:
+        return self.sure_aside or self.named_aside
 
 
 def _named_words(attributes: str) -> set[str]:
     """Lower-case words of an element's class, id and role, also where they are joined as in ``adBox`` or ``ad-box``."""
-    names = " ".join("".join(found) for found in _NAMED.findall(attributes))
+    names = _LAYOUT.sub("", " ".join("".join(found) for found in _NAMED.findall(attributes)))
     return {word.lower() for word in _WORDS.findall(names)}
 
 
 def _opened(name: str, attributes: str, around: _Open) -> _Open:
     words = _named_words(attributes) if attributes else set()
-    aside = name in ASIDES or bool(words & ASIDE_WORDS) or bool(attributes and _HIDDEN.search(attributes))
+    named = bool(words & ASIDE_WORDS)
+    sure = name in ASIDES or bool(attributes and _HIDDEN.search(attributes))
+    sure = sure or named and any(_named_words(f"class='{role}'") & ASIDE_WORDS for role in _ROLE.findall(attributes))
     # A header belongs to the article it stands in, and to the site outside of one.
-    aside = aside or (name == "header" or "header" in words) and not around.content
+    sure = sure or name == "header" and not around.content
+    named = named or "header" in words and not around.content
     # The whole page is no aside, whatever its name says.
-    aside = aside and name not in ("html", "body", "main")
+    if name in ("html", "body", "main"):
+        sure = named = False
+    # What a wrapper is called does not hold for the article in it. An article inside another is a comment or a teaser.
+    inherited = around.named_aside and name != "main" and (name != "article" or around.article)
     content = around.content or name in ("article", "main") or bool(words & CONTENT_WORDS) and name != "body"
-    return _Open(name, around.aside or aside, content)
+    return _Open(name, around.sure_aside or sure, inherited or named, content, around.article or name == "article")
 
 
 def blocks(page: str | None) -> list[Block]:
@@ -87,7 +106,7 @@ def blocks(page: str | None) -> list[Block]:
     page = page or ""
     last_tag = page.rfind(">") + 1  # what follows is text, however many tags it seems to open
     found: list[Block] = []
-    stack = [_Open("", False, False)]
+    stack = [_Open("")]
     depth: Counter[str] = Counter()
     around = stack[-1]
     linked = heading = False

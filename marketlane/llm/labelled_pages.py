@@ -82,6 +82,16 @@ PAGES: tuple[tuple[tuple[str, bool], ...], ...] = (
         (f"<main>{_paragraphs('One.', 'Two boats.', 'Three days and nights.', 'Four.')}</main>", True),
         ("<div>Version 2</div></body>", False),
     ),
+    (
+        (f'<body><div class="content-sidebar-wrap"><nav><ul>{_LINKS}</ul></nav>', False),
+        (f"<main><article><h1>Sand</h1>{_paragraphs(*_STORY)}</article></main>", True),
+        (f'<div class="sidebar"><p>{_PROMISE}</p></div></div></body>', False),
+    ),
+    (
+        (f'<body><div id="page" class="has-sidebar no-comments"><div class="menu">{_LINKS}</div>', False),
+        (f"<article><h1>Boats</h1>{_paragraphs(_STORY[3], _STORY[2], _STORY[0])}</article>", True),
+        (f'<div class="related">{_TEASERS}</div></div></body>', False),
+    ),
     (
         (f"<body>{_STORY[1]} {_STORY[3]}</body>", True),
     ),

@@ -21,6 +21,10 @@ PLAIN = PROSE.replace("&amp;", "&")
         (f"<article><p>{PROSE}</p><script>var x = '<p>no</p>';</script><style>p{{}}</style><p>Yes.</p></article>", f"{PLAIN}\n\nYes."),
         (f"<article><p>{PROSE}</p></article><div class='comments'><p>{PROSE}</p></div>", PLAIN),
         (f"<main><p>{PROSE}</p><form><p>Send us your mail address today</p></form></main>", PLAIN),
+        (f"<div class='content-sidebar-wrap'><main><p>{PROSE}</p></main><div class='sidebar'><p>{PROSE}</p></div></div>", PLAIN),
+        (f"<div id='sidebar-layout'><article><p>{PROSE}</p><div class='comments'><article><p>{PROSE}</p></article></div></article></div>", PLAIN),
+        (f"<div class='has-sidebar no-comments'><div class='post'><p>{PROSE}</p></div></div>", PLAIN),
+        (f"<article><p>{PROSE}</p></article><div role='dialog'><article><p>{PROSE}</p></article></div>", PLAIN),
         (f"<article><!-- <p>hidden</p> --><p>{PROSE}</p></article>", PLAIN),
     ],
 )
