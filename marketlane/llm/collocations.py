@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlane.llm.bit_packing import bits_for
+from marketlane.llm.bit_packing import bits_for, pack_bits, unpack_bits
 from marketlane.llm.common import stored, table
 from marketlane.llm.quotient_filter import merged, pack_counts, pack_keys, permuted, restored, unpack_counts, unpack_keys
 
@@ -33,8 +33,8 @@ LONGEST = 5
 TOP = 2000
 UNKNOWN = "und"
 BLOCK_WORDS = 1 << 20
-RANGE_WORDS = 1 << 22  # a range of keys gets about as many entries at most
-PART_BYTES = 1 << 22  # a long text is taken apart at the next end of a phrase after as many bytes
+RANGE_WORDS = 1 << 21  # a range of keys gets about as many entries at most
+PART_BYTES = 1 << 20  # a long text is taken apart at the next end of a phrase after as many bytes
 
 # A-Z in lower case; a tab ends a word; punctuation and line ends end a phrase too.
 _PLAIN = bytes.maketrans(
@@ -64,17 +64,29 @@ def text_parts(text: bytes) -> Iterator[bytes]:
         start = end
 
 
+def text_row(block: int, numbers: np.ndarray) -> list[pa.Array]:
+    """The columns (block, width, numbers) of a block's text: one number per word, of ``width`` bits each."""
+    width = bits_for(numbers.max(initial=0))
+    return [pa.array([block], pa.int64()), pa.array([width], pa.int32()), pa.array([pack_bits(numbers, width)])]
+
+
+def text_numbers(width: int, packed: bytes) -> np.ndarray:
+    """The numbers of :func:`text_row`; a few zeros may follow."""
+    return unpack_bits(packed, width, 8 * len(packed) // width).astype(np.int64)
+
+
 def word_blocks(docs: DataFrame, lang_column: str, text_column: str) -> DataFrame:
-    """(block, places, words): each block's text as numbers into its own list of words, 0 where a phrase must end."""
+    """(block, width, numbers, words): each block's text as numbers into its own list of words, 0 where a phrase must end."""
 
     def block(number: int, known: list, places: list[np.ndarray]) -> pa.RecordBatch:
         numbers = np.concatenate([np.zeros(0, np.int32), *places])
         langs, words = zip(*known) if known else ((), ())
         counts = np.bincount(numbers, minlength=len(known) + 1)[1:]
         fields = [pa.array(langs, pa.string()), pa.array(words, pa.binary()), pa.array(counts, pa.int64())]
-        listed = pa.ListArray.from_arrays(pa.array([0, len(known)], pa.int32()), pa.StructArray.from_arrays(fields, ["lang", "word", "n"]))
-        block_id = TaskContext.get().partitionId() << 32 | number
-        return pa.RecordBatch.from_arrays([pa.array([block_id]), pa.array([numbers.astype("<u4").tobytes()]), listed], names=["block", "places", "words"])
+        structs = pa.StructArray.from_arrays(fields, ["lang", "word", "n"])
+        listed = pa.ListArray.from_arrays(pa.array([0, len(known)], pa.int32()), structs)
+        text = text_row(TaskContext.get().partitionId() << 32 | number, numbers)
+        return pa.RecordBatch.from_arrays([*text, listed], names=["block", "width", "numbers", "words"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held, known, places, by_lang = 0, 0, [], [], {}
@@ -101,7 +113,9 @@ def word_blocks(docs: DataFrame, lang_column: str, text_column: str) -> DataFram
         F.coalesce(docs[text_column].cast("string"), F.lit("")).cast("binary").alias("text"),
     )
     return stored(
-        texts.mapInArrow(run, "block long, places binary, words array<struct<lang:string,word:binary,n:long>>"),
+        texts.mapInArrow(
+            run, "block long, width int, numbers binary, words array<struct<lang:string,word:binary,n:long>>"
+        ),
         "phrase-words",
     )
 
@@ -115,8 +129,8 @@ def first_numbers(sizes: DataFrame) -> DataFrame:
 def phrase_keys(numbers: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """(places, permuted keys) of the phrases made of two frequent ones that begin one word apart."""
     places = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
-    first, second = numbers[places].astype(np.uint64), numbers[places + 1].astype(np.uint64)
-    return places, permuted(first << np.uint64(bits) | second, 2 * bits)
+    keys = numbers[places] << bits | numbers[places + 1]
+    return places, permuted(keys.view(np.uint64), 2 * bits)
 
 
 def range_of(values: np.ndarray, bits: int, ranges: int) -> np.ndarray:
@@ -130,8 +144,9 @@ def phrase_filters(texts: DataFrame, bits: int, ranges: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, numbers in zip(*[column.to_pylist() for column in batch.columns]):
-                values, counts = np.unique(phrase_keys(np.frombuffer(numbers, "<u4"), bits)[1], return_counts=True)
+            for row in range(batch.num_rows):
+                block, width, numbers = (column[row].as_py() for column in batch.columns)
+                values, counts = np.unique(phrase_keys(text_numbers(width, numbers), bits)[1], return_counts=True)
                 found = range_of(values, 2 * bits, ranges)
                 starts = np.flatnonzero(np.diff(found, prepend=-1))
                 cuts = list(zip(starts, [*starts[1:], len(values)]))
@@ -143,7 +158,7 @@ def phrase_filters(texts: DataFrame, bits: int, ranges: int) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["range", "block", "keys", "numbers"])
 
-    return texts.select("block", "numbers").mapInArrow(run, "range long, block long, keys binary, numbers binary")
+    return texts.mapInArrow(run, "range long, block long, keys binary, numbers binary")
 
 
 def frequent_phrases(filters: DataFrame, min_count: int, parts: int) -> DataFrame:
@@ -198,33 +213,33 @@ def listed_phrases(found: DataFrame, before: DataFrame, bits: int) -> DataFrame:
 
 
 def renumbered(texts: DataFrame, found: DataFrame, before: DataFrame, bits: int) -> DataFrame:
-    """(block, numbers) with the number of the frequent phrase that begins at each word, or 0."""
+    """(block, width, numbers) with the number of the frequent phrase that begins at each word, or 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                block, numbers, own = (column[row].as_py() for column in batch.columns)
+                block, width, numbers, own = (column[row].as_py() for column in batch.columns)
                 own.sort(key=lambda part: part["range"])  # ranges and the keys in them rise
                 values = np.concatenate([unpack_keys(part["keys"]) for part in own])
                 ids = np.concatenate([np.frombuffer(part["numbers"], "<u4") + (part["before"] + 1) for part in own])
-                old = np.frombuffer(numbers, "<u4")
+                old = text_numbers(width, numbers)
                 places, keys = phrase_keys(old, bits)
                 at = np.minimum(np.searchsorted(values, keys), len(values) - 1)
-                new = np.zeros(len(old), "<u4")
+                new = np.zeros(len(old), np.int64)
                 new[places] = np.where(values[at] == keys, ids[at], 0)
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([new.tobytes()])], names=["block", "numbers"])
+                yield pa.RecordBatch.from_arrays(text_row(block, new), names=["block", "width", "numbers"])
 
     own = found.where(F.col("block").isNotNull()).join(before, "range")
     own = own.groupBy("block").agg(F.collect_list(F.struct("range", "before", "keys", "numbers")).alias("own"))
-    rows = texts.join(own, "block").select("block", "numbers", "own")
-    return stored(rows.mapInArrow(run, "block long, numbers binary"), "phrase-texts")
+    rows = texts.join(own, "block").select("block", "width", "numbers", "own")
+    return stored(rows.mapInArrow(run, "block long, width int, numbers binary"), "phrase-texts")
 
 
 def frequent_words(blocks: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The first step, words: (phrases, texts, sizes).
 
-    ``phrases`` is (id, lang, phrase, last, a), ``texts`` is (block, numbers) as
-    in :func:`renumbered`, and ``sizes`` counts all words of each language.
+    ``phrases`` is (id, lang, phrase, last, a), ``texts`` is (block, width,
+    numbers) as in :func:`renumbered`, and ``sizes`` counts all words of each language.
     """
     words = blocks.select("block", F.posexplode("words").alias("place", "found")).select("block", "place", "found.*")
     sizes = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "phrase-sizes")
@@ -241,16 +256,15 @@ def frequent_words(blocks: DataFrame, min_count: int) -> tuple[DataFrame, DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                own = batch.column(2)[row].values
-                places, ids = (own.field(i).to_numpy() for i in (0, 1))
-                old = np.frombuffer(batch.column(1)[row].as_py(), "<u4")
-                new = np.zeros(int(max(old.max(), places.max() + 1)) + 1, "<u4")
+                block, width, numbers = (column[row].as_py() for column in batch.columns[:3])
+                places, ids = (batch.column(3)[row].values.field(i).to_numpy() for i in (0, 1))
+                old = text_numbers(width, numbers)
+                new = np.zeros(old.max() + 1, np.int64)
                 new[places + 1] = ids
-                columns = [batch.column(0).slice(row, 1), pa.array([new[old].tobytes()])]
-                yield pa.RecordBatch.from_arrays(columns, names=["block", "numbers"])
+                yield pa.RecordBatch.from_arrays(text_row(block, new[old]), names=["block", "width", "numbers"])
 
-    rows = blocks.join(own, "block").select("block", "places", "own")
-    texts = stored(rows.mapInArrow(run, "block long, numbers binary"), "phrase-texts")
+    rows = blocks.join(own, "block").select("block", "width", "numbers", "own")
+    texts = stored(rows.mapInArrow(run, "block long, width int, numbers binary"), "phrase-texts")
     return numbered.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a"), texts, sizes
 
 
