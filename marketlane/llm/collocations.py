@@ -15,7 +15,9 @@ sees one range of keys or one block at a time.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import zlib
+from collections import Counter
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -45,14 +47,14 @@ _PLAIN = bytes.maketrans(
 class WordNumbers(dict):
     """Numbers words from 1 in the order of their first use, over all languages of a block."""
 
-    def __init__(self, lang: str, known: list[tuple[str, bytes]]):
+    def __init__(self, lang: str, terms: list[bytes]):
         super().__init__({b"": -1, b"\n": 0})
-        self.lang, self.known = lang, known
+        self.lang, self.terms = lang.encode() + b"\n", terms
 
     def __missing__(self, word: bytes) -> int:
-        self.known.append((self.lang, word))
-        self[word] = len(self.known)
-        return len(self.known)
+        self.terms.append(self.lang + word)  # a word has no line end, so the last one parts the two
+        self[word] = len(self.terms)
+        return len(self.terms)
 
 
 def text_parts(text: bytes) -> Iterator[bytes]:
@@ -76,48 +78,49 @@ def text_numbers(width: int, packed: bytes) -> np.ndarray:
 
 
 def word_blocks(docs: DataFrame, lang_column: str, text_column: str) -> DataFrame:
-    """(block, width, numbers, words): each block's text as numbers into its own list of words, 0 where a phrase must end."""
-
-    def block(number: int, known: list, places: list[np.ndarray]) -> pa.RecordBatch:
-        numbers = np.concatenate([np.zeros(0, np.int32), *places])
-        langs, words = zip(*known) if known else ((), ())
-        counts = np.bincount(numbers, minlength=len(known) + 1)[1:]
-        fields = [pa.array(langs, pa.string()), pa.array(words, pa.binary()), pa.array(counts, pa.int64())]
-        structs = pa.StructArray.from_arrays(fields, ["lang", "word", "n"])
-        listed = pa.ListArray.from_arrays(pa.array([0, len(known)], pa.int32()), structs)
-        text = text_row(TaskContext.get().partitionId() << 32 | number, numbers)
-        return pa.RecordBatch.from_arrays([*text, listed], names=["block", "width", "numbers", "words"])
+    """(block, width, numbers, langs, terms, counts) of each block of text.
+
+    ``numbers`` points into the block's own ``terms``, language and word each,
+    and is 0 where a phrase must end. ``counts`` counts each term, and ``langs``
+    the words of each language.
+    """
+
+    def block(number: int, terms: list[bytes], places: list[np.ndarray], langs: dict[str, int]) -> pa.RecordBatch:
+        numbers = np.concatenate(places)
+        counts = np.bincount(numbers, minlength=len(terms) + 1)[1:]
+        columns = [
+            *text_row(TaskContext.get().partitionId() << 32 | number, numbers),
+            pa.array([list(langs.items())], pa.map_(pa.string(), pa.int64())),
+            pa.array([terms], pa.list_(pa.binary())),
+            pa.array([pack_counts(counts)]),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=["block", "width", "numbers", "langs", "terms", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, held, known, places, by_lang = 0, 0, [], [], {}
+        number, terms, places, langs, known = 0, [], [], {}, {}
         for batch in batches:
             for lang, text in zip(*batch.columns):
                 lang = lang.as_py()
-                if lang not in by_lang:
-                    by_lang[lang] = WordNumbers(lang, known)
                 for part in text_parts(text.as_py()):
+                    if lang not in known:
+                        known[lang] = WordNumbers(lang, terms)
                     words = part.split(b" ")
-                    found = np.fromiter(map(by_lang[lang].__getitem__, words), np.int32, len(words))
+                    found = np.fromiter(map(known[lang].__getitem__, words), np.int32, len(words))
                     found = found[found >= 0]
                     places += [found, np.zeros(1, np.int32)]
-                    held += len(found)
-                    if held >= BLOCK_WORDS:
-                        yield block(number, known, places)
-                        number, held, known, places, by_lang = number + 1, 0, [], [], {}
-                        by_lang[lang] = WordNumbers(lang, known)
+                    langs[lang] = langs.get(lang, 0) + np.count_nonzero(found)
+                    if sum(langs.values()) >= BLOCK_WORDS:
+                        yield block(number, terms, places, langs)
+                        number, terms, places, langs, known = number + 1, [], [], {}, {}
         if places:
-            yield block(number, known, places)
+            yield block(number, terms, places, langs)
 
     texts = docs.select(
         F.coalesce(docs[lang_column].cast("string"), F.lit(UNKNOWN)).alias("lang"),
         F.coalesce(docs[text_column].cast("string"), F.lit("")).cast("binary").alias("text"),
     )
-    return stored(
-        texts.mapInArrow(
-            run, "block long, width int, numbers binary, words array<struct<lang:string,word:binary,n:long>>"
-        ),
-        "phrase-words",
-    )
+    schema = "block long, width int, numbers binary, langs map<string, long>, terms array<binary>, counts binary"
+    return stored(texts.mapInArrow(run, schema), "phrase-words")
 
 
 def first_numbers(sizes: DataFrame) -> DataFrame:
@@ -161,6 +164,18 @@ def phrase_filters(texts: DataFrame, bits: int, ranges: int) -> DataFrame:
     return texts.mapInArrow(run, "range long, block long, keys binary, numbers binary")
 
 
+def in_ranges(filters: DataFrame, parts: int) -> DataFrame:
+    """Bring the filters of each range together, one range after another in each task."""
+    return filters.repartitionById(parts, (F.col("range") % parts).cast("int")).sortWithinPartitions("range", "block")
+
+
+def range_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
+    """(range, rows) of the batches of :func:`in_ranges`; rows come without their range."""
+    rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+    for part, members in groupby(rows, key=lambda row: row[0]):
+        yield part, [row[1:] for row in members]
+
+
 def frequent_phrases(filters: DataFrame, min_count: int, parts: int) -> DataFrame:
     """Merge the filters of each range and keep the keys counted at least ``min_count`` times.
 
@@ -170,13 +185,9 @@ def frequent_phrases(filters: DataFrame, min_count: int, parts: int) -> DataFram
     range's frequent keys each is.
     """
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            yield from zip(*[column.to_pylist() for column in batch.columns])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, members in groupby(rows(batches), key=lambda row: row[0]):
-            filters = [(block, unpack_keys(keys), numbers) for _, block, keys, numbers in members]
+        for part, members in range_rows(batches):
+            filters = [(block, unpack_keys(keys), numbers) for block, keys, numbers in members]
             values, counts = merged([(keys, unpack_counts(numbers, len(keys))) for _, keys, numbers in filters])
             values, counts = values[counts >= min_count], counts[counts >= min_count]
             if not len(values):
@@ -191,8 +202,86 @@ def frequent_phrases(filters: DataFrame, min_count: int, parts: int) -> DataFram
             columns = [pa.array([part] * len(found), pa.int64()), *map(pa.array, zip(*found), kinds)]
             yield pa.RecordBatch.from_arrays(columns, names=["range", "block", "size", "keys", "numbers"])
 
-    own = filters.repartitionById(parts, (F.col("range") % parts).cast("int")).sortWithinPartitions("range", "block")
-    return stored(own.mapInArrow(run, "range long, block long, size long, keys binary, numbers binary"), "phrase-counts")
+    schema = "range long, block long, size long, keys binary, numbers binary"
+    return stored(in_ranges(filters, parts).mapInArrow(run, schema), "phrase-counts")
+
+
+def word_filters(blocks: DataFrame, ranges: int) -> DataFrame:
+    """(range, block, places, terms, counts): the terms of each block, dealt to ranges by a hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                terms = batch.column(1)[row].values
+                counts = unpack_counts(batch.column(2)[row].as_py(), len(terms))
+                part = range_of(np.fromiter(map(zlib.crc32, terms.to_pylist()), np.uint64, len(terms)), 32, ranges)
+                places = np.argsort(part, kind="stable")
+                starts = np.flatnonzero(np.diff(part[places], prepend=-1))
+                ends = pa.array([*starts, len(terms)], pa.int32())
+                cuts = list(zip(starts, [*starts[1:], len(terms)]))
+                columns = [
+                    pa.array(part[places[starts]]),
+                    pa.array([batch.column(0)[row].as_py()] * len(cuts), pa.int64()),
+                    pa.array([places[a:b].astype("<u4").tobytes() for a, b in cuts], pa.binary()),
+                    pa.ListArray.from_arrays(ends, terms.take(pa.array(places))),
+                    pa.array([pack_counts(counts[places[a:b]]) for a, b in cuts], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["range", "block", "places", "terms", "counts"])
+
+    schema = "range long, block long, places binary, terms array<binary>, counts binary"
+    return blocks.select("block", "terms", "counts").mapInArrow(run, schema)
+
+
+def frequent_words(filters: DataFrame, min_count: int, parts: int) -> DataFrame:
+    """As :func:`frequent_phrases` for the rows of :func:`word_filters`.
+
+    ``keys`` holds the places of the words in a block's list. The frequent terms
+    themselves are in ``terms``, in the row without a block.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, filters in range_rows(batches):
+            totals: Counter[bytes] = Counter()
+            for _, _, terms, counts in filters:
+                for term, count in zip(terms, unpack_counts(counts, len(terms)).tolist()):
+                    totals[term] += count
+            frequent = sorted(term for term, count in totals.items() if count >= min_count)
+            if not frequent:
+                continue
+            numbers = {term: i for i, term in enumerate(frequent)}
+            counts = pack_counts(np.array([totals[term] for term in frequent]))
+            found = [(None, len(frequent), b"", counts, frequent)]
+            for block, places, terms, _ in filters:
+                at = np.array([numbers.get(term, -1) for term in terms])
+                if (at >= 0).any():
+                    keys = np.frombuffer(places, "<u4")[at >= 0].tobytes()
+                    found.append((block, int((at >= 0).sum()), keys, at[at >= 0].astype("<u4").tobytes(), None))
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.binary())]
+            columns = [pa.array([part] * len(found), pa.int64()), *map(pa.array, zip(*found), kinds)]
+            yield pa.RecordBatch.from_arrays(columns, names=["range", "block", "size", "keys", "numbers", "terms"])
+
+    schema = "range long, block long, size long, keys binary, numbers binary, terms array<binary>"
+    return stored(in_ranges(filters, parts).mapInArrow(run, schema), "phrase-frequent-words")
+
+
+def listed_words(found: DataFrame, before: DataFrame) -> DataFrame:
+    """(id, lang, phrase, last, a) of every frequent word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, counts, terms in zip(*[column.to_pylist() for column in batch.columns]):
+                langs, words = zip(*[term.rsplit(b"\n", 1) for term in terms])
+                columns = [
+                    pa.array(start + 1 + np.arange(len(terms))),
+                    pa.array([lang.decode() for lang in langs]),
+                    pa.array(words, pa.binary()),
+                    pa.array(words, pa.binary()),
+                    pa.array(unpack_counts(counts, len(terms))),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "lang", "phrase", "last", "a"])
+
+    rows = found.where(F.col("block").isNull()).join(before, "range").select("before", "numbers", "terms")
+    return rows.mapInArrow(run, "id long, lang string, phrase binary, last binary, a long")
 
 
 def listed_phrases(found: DataFrame, before: DataFrame, bits: int) -> DataFrame:
@@ -212,60 +301,42 @@ def listed_phrases(found: DataFrame, before: DataFrame, bits: int) -> DataFrame:
     return rows.select("before", "keys", "numbers").mapInArrow(run, "id long, left long, right long, a long")
 
 
-def renumbered(texts: DataFrame, found: DataFrame, before: DataFrame, bits: int) -> DataFrame:
-    """(block, width, numbers) with the number of the frequent phrase that begins at each word, or 0."""
+def word_numbers(old: np.ndarray, keys: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """Replace the places of words in the block's own list by the words' ``ids``."""
+    new = np.zeros(old.max(initial=0) + 1, np.int64)
+    new[np.frombuffer(b"".join(keys), "<u4").astype(np.int64) + 1] = ids
+    return new[old]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block, width, numbers, own = (column[row].as_py() for column in batch.columns)
-                own.sort(key=lambda part: part["range"])  # ranges and the keys in them rise
-                values = np.concatenate([unpack_keys(part["keys"]) for part in own])
-                ids = np.concatenate([np.frombuffer(part["numbers"], "<u4") + (part["before"] + 1) for part in own])
-                old = text_numbers(width, numbers)
-                places, keys = phrase_keys(old, bits)
-                at = np.minimum(np.searchsorted(values, keys), len(values) - 1)
-                new = np.zeros(len(old), np.int64)
-                new[places] = np.where(values[at] == keys, ids[at], 0)
-                yield pa.RecordBatch.from_arrays(text_row(block, new), names=["block", "width", "numbers"])
 
-    own = found.where(F.col("block").isNotNull()).join(before, "range")
-    own = own.groupBy("block").agg(F.collect_list(F.struct("range", "before", "keys", "numbers")).alias("own"))
-    rows = texts.join(own, "block").select("block", "width", "numbers", "own")
-    return stored(rows.mapInArrow(run, "block long, width int, numbers binary"), "phrase-texts")
+def phrase_numbers(bits: int, old: np.ndarray, keys: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """Replace the number of the phrase at each place by the one of the phrase that is a word longer."""
+    values = np.concatenate([unpack_keys(part) for part in keys])
+    places, own = phrase_keys(old, bits)
+    at = np.minimum(np.searchsorted(values, own), len(values) - 1)
+    new = np.zeros(len(old), np.int64)
+    new[places] = np.where(values[at] == own, ids[at], 0)
+    return new
 
 
-def frequent_words(blocks: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The first step, words: (phrases, texts, sizes).
+def renumbered(texts: DataFrame, found: DataFrame, before: DataFrame, replaced: Callable) -> DataFrame:
+    """(block, width, numbers) with the number of the frequent phrase that begins at each word, or 0.
 
-    ``phrases`` is (id, lang, phrase, last, a), ``texts`` is (block, width,
-    numbers) as in :func:`renumbered`, and ``sizes`` counts all words of each language.
+    ``replaced`` is given a block's old numbers, its keys by rising range and the ids of these.
     """
-    words = blocks.select("block", F.posexplode("words").alias("place", "found")).select("block", "place", "found.*")
-    sizes = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "phrase-sizes")
-    counted = words.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
-    # Spark numbers the rows of each task from 0 in the lower 33 bits.
-    row = F.col("row")
-    task_row = F.shiftright(row, 33).alias("range"), row.bitwiseAND((1 << 33) - 1).alias("row")
-    found = counted.withColumn("row", F.monotonically_increasing_id()).select("lang", "word", "a", *task_row)
-    found = stored(found, "phrase-frequent-words")
-    before = first_numbers(found.groupBy("range").agg(F.count(F.lit(1)).alias("size")))
-    numbered = found.join(before, "range").withColumn("id", F.col("before") + F.col("row") + 1)
-    own = words.join(numbered, ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("own"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                block, width, numbers = (column[row].as_py() for column in batch.columns[:3])
-                places, ids = (batch.column(3)[row].values.field(i).to_numpy() for i in (0, 1))
-                old = text_numbers(width, numbers)
-                new = np.zeros(old.max() + 1, np.int64)
-                new[places + 1] = ids
-                yield pa.RecordBatch.from_arrays(text_row(block, new[old]), names=["block", "width", "numbers"])
+                block, width, numbers, own = (column[row].as_py() for column in batch.columns)
+                own.sort(key=lambda part: part["range"])
+                ids = [np.frombuffer(part["numbers"], "<u4") + (part["before"] + 1) for part in own]
+                new = replaced(text_numbers(width, numbers), [part["keys"] for part in own], np.concatenate(ids))
+                yield pa.RecordBatch.from_arrays(text_row(block, new), names=["block", "width", "numbers"])
 
-    rows = blocks.join(own, "block").select("block", "width", "numbers", "own")
-    texts = stored(rows.mapInArrow(run, "block long, width int, numbers binary"), "phrase-texts")
-    return numbered.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a"), texts, sizes
+    own = found.where(F.col("block").isNotNull()).join(before, "range")
+    own = own.groupBy("block").agg(F.collect_list(F.struct("range", "before", "keys", "numbers")).alias("own"))
+    rows = texts.join(own, "block").select("block", "width", "numbers", "own")
+    return stored(rows.mapInArrow(run, "block long, width int, numbers binary"), "phrase-texts")
 
 
 def collocations(
@@ -291,13 +362,15 @@ def collocations(
     phrases the result is empty. More than ``2**32`` frequent phrases of one
     length raise an error; a higher ``min_count`` avoids that.
     """
-    spark = docs.sparkSession
     blocks = word_blocks(docs, lang_column, text_column)
-    phrases, texts, sizes = frequent_words(blocks, min_count)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = stored(blocks.select(F.explode("langs").alias("lang", "n")).groupBy("lang").agg(F.sum("n").alias("n")), "phrase-sizes")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words = sizes.agg(F.sum("n")).first()[0] or 0
     ranges = parts * -(-max(1, words) // (parts * RANGE_WORDS))
-    lengths = [stored(phrases, "phrases")]
+    found = frequent_words(word_filters(blocks, ranges), min_count, parts)
+    before = first_numbers(found.where(F.col("block").isNull()).select("range", "size"))
+    texts = renumbered(blocks, found, before, word_numbers)
+    lengths = [stored(listed_words(found, before), "phrases")]
     candidates = []
     for _ in range(2, longest + 1):
         shorter = lengths[-1]
@@ -310,8 +383,9 @@ def collocations(
         first = shorter.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("begun"))
         second = shorter.select(F.col("id").alias("right"), "last")
         phrase = F.concat("begun", F.lit(b" "), "last").alias("phrase")
-        lengths.append(stored(listed.join(first, "left").join(second, "right").select("id", "lang", phrase, "last", "a", "left", "right"), "phrases"))
-        texts = renumbered(texts, found, before, bits)
+        named = listed.join(first, "left").join(second, "right")
+        lengths.append(stored(named.select("id", "lang", phrase, "last", "a", "left", "right"), "phrases"))
+        texts = renumbered(texts, found, before, functools.partial(phrase_numbers, bits))
     for shorter, longer in zip(lengths[1:], [*lengths[2:], None]):
         if longer is not None:
             inside = [longer.select(F.col(part).alias("id"), "a") for part in ("left", "right")]
