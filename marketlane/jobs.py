@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlane.operators import analytics, approx, checks, pricing, silver
+from marketlane.operators import analytics, approx, baskets, checks, order_history, pricing, silver
 from marketlane.operators.silver import SALES_LINES_CTE
 from marketlane.operators.incremental import changed_rows
 from marketlane.operators.versions import latest_version
@@ -426,6 +426,29 @@ def referential_integrity_report(spark: SparkSession, base_dir: str) -> DataFram
     return out
 
 
+# -- order histories and baskets ----------------------------------------------------------------
+
+
+def month_close_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each month's order revenue has moved since its books closed."""
+    raw = RawTables(spark, base_dir)
+    return order_history.month_close_restatement(
+        raw.order_headers, raw.order_status, raw.order_items, raw.products, raw.seller_conditions
+    )
+
+
+def refunds_after_payout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What to recover from sellers who were paid before an order was refunded."""
+    m = _models(spark, base_dir)
+    return order_history.refunds_after_payout(m.lines, m.raw.order_headers, m.raw.order_status)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The products most often bought in the same order as each product."""
+    m = _models(spark, base_dir)
+    return baskets.products_bought_together(m.bronze_orders, m.bronze_order_items, m.bronze_products)
+
+
 # -- warehouse runs ----------------------------------------------------------------------------
 
 

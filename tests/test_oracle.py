@@ -6,7 +6,7 @@ import pytest
 from oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 from marketlane import jobs
-from marketlane.operators import analytics, bronze, gold, pricing, silver
+from marketlane.operators import analytics, baskets, bronze, gold, order_history, pricing, silver
 
 CASES = {
     "bronze_orders": (jobs.bronze_orders, bronze.BRONZE_ORDERS_SQL),
@@ -55,6 +55,9 @@ CASES = {
     "check_sums_match": (jobs.check_sums_match, jobs.CHECK_SUMS_MATCH_SQL),
     "data_quality_tests": (jobs.data_quality_tests, jobs.DATA_QUALITY_TESTS_SQL),
     "referential_integrity_report": (jobs.referential_integrity_report, jobs.REFERENTIAL_INTEGRITY_REPORT_SQL),
+    "month_close_restatement": (jobs.month_close_restatement, order_history.MONTH_CLOSE_RESTATEMENT_SQL),
+    "refunds_after_payout": (jobs.refunds_after_payout, order_history.REFUNDS_AFTER_PAYOUT_SQL),
+    "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "raw_layer_load": (jobs.raw_layer_load, jobs.RAW_LAYER_LOAD_SQL),
 }
 
@@ -74,6 +77,9 @@ ODD_CASES = [
     "cash_flow_scenarios",
     "seller_terms_correlation",
     "extract_version_summary",
+    "month_close_restatement",
+    "refunds_after_payout",
+    "products_bought_together",
     "referential_integrity_report",
 ]
 
