@@ -8,8 +8,9 @@ Analysis jobs return their result without writing.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlane.operators import analytics, approx, baskets, checks, order_history, pricing, silver
@@ -17,11 +18,15 @@ from marketlane.operators.silver import SALES_LINES_CTE
 from marketlane.operators.incremental import changed_rows
 from marketlane.operators.versions import latest_version
 from marketlane.plans.models import Models
+from marketlane.plans.tested_build import CheckedBuild
 from marketlane.plans.warehouse import Warehouse
 from marketlane.sources.literals import literal_frame
+from marketlane.sources.runs import RunTables
 from marketlane.sources.schemas import RAW_TABLES
 from marketlane.sources.tables import RawTables, TableStore, new_run_root
 
+LOADED = "loaded"  # what a complete load of the raw layer leaves behind
+
 # -- helpers ------------------------------------------------------------------------
 
 
@@ -333,19 +338,29 @@ def check_sums_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def data_quality_tests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the tested models and count the failing rows of each of the ten declared tests.
+    """Build and store the tested models, then count the rows that fail each of the ten declared tests.
 
-    The tests are folded into three aggregations (orders, sales, items)
-    instead of one pass per test: order rows carry not-null and
-    lookup-match flags, and the installment test counts, per sale without a
-    total, the installment rows its split would produce.
+    The tests of one stored table share one pass over it: order rows carry
+    not-null and lookup-match flags.
     """
     m = _models(spark, base_dir)
+    store = new_store(spark, "data_quality_tests")
+    tested = {"bronze_orders": m.bronze_orders, "bronze_order_items": m.bronze_order_items}
+    store.write_many(tested)
+    orders, items = (store.read(name) for name in tested)
+    store.write("sales_info", silver.sales_info(silver.sales_lines(orders, items, m.bronze_products, m.bronze_seller_conditions)))
+    sales = store.read("sales_info")
+    store.write_many(
+        {
+            "sales_info_usd": silver.sales_info_usd(sales, m.raw.exchange_rates),
+            "cash_in_installments": silver.cash_in_installments(sales),
+        }
+    )
     status_ids = m.raw.order_status.select(F.col("id").alias("status_id"), F.lit(True).alias("_status_found"))
     payment_ids = m.raw.payment_options.select(
         F.col("id").alias("payment_option_id"), F.lit(True).alias("_payment_found")
     )
-    flagged = m.bronze_orders.join(status_ids.distinct(), "status_id", "left").join(
+    flagged = orders.join(status_ids.distinct(), "status_id", "left").join(
         payment_ids.distinct(), "payment_option_id", "left"
     )
     orphan_status = F.col("status_id").isNotNull() & F.col("_status_found").isNull()
@@ -363,19 +378,16 @@ def data_quality_tests(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("status_id_in_status").alias("status_id_in_status"),
         F.sum("payment_option_id_in_payment_options").alias("payment_option_id_in_payment_options"),
     )
-    n = F.col("installments")
-    splits_without_total = (
-        ~F.coalesce(~F.col("status").isin(*silver.CASH_IN_STATUSES), F.lit(False))
-        & (n >= 1)
-        & (F.col("products_value") + F.col("item_fee_value")).isNull()
+    usd_tests = store.read("sales_info_usd").agg(
+        F.count_if(F.col("products_value_usd").isNull()).alias("products_value_usd_not_null")
     )
-    sales_tests = m.lines_usd.agg(
-        F.count_if(F.col("products_value_usd").isNull()).alias("products_value_usd_not_null"),
-        F.coalesce(F.sum(F.when(splits_without_total, n)), F.lit(0)).alias("installment_value_not_null"),
-        F.sum("products_value").alias("_silver_total"),
+    cash_tests = store.read("cash_in_installments").agg(
+        F.count_if(F.col("installment_value").isNull()).alias("installment_value_not_null")
     )
-    item_total = m.bronze_order_items.agg(F.sum("price").alias("_bronze_total"))
-    one_row = order_tests.crossJoin(sales_tests).crossJoin(item_total).withColumn(
+    silver_total = sales.agg(F.sum("products_value").alias("_silver_total"))
+    item_total = items.agg(F.sum("price").alias("_bronze_total"))
+    single_rows = [order_tests, usd_tests, cash_tests, silver_total, item_total]
+    one_row = functools.reduce(DataFrame.crossJoin, single_rows).withColumn(
         "item_sum_match", (~F.col("_bronze_total").eqNullSafe(F.col("_silver_total"))).cast("int")
     )
     names = [
@@ -452,17 +464,33 @@ def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- warehouse runs ----------------------------------------------------------------------------
 
 
-def raw_layer_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load job: check each extract's schema, price items and orders, replace every raw table."""
-    raw = RawTables(spark, base_dir, validate=True)
+def load_raw_layer(raw: RawTables, tables: RunTables) -> DataFrame:
+    """Replace every raw-layer table of a folder; returns (table_name, row_count).
+
+    Items and orders are priced first. Readers of the folder go on with the
+    last complete load until all nine tables of this one are written.
+    """
     frames = raw.all()
     frames["order_items"] = pricing.price_items(raw.order_items, raw.products, raw.seller_conditions)
     frames["order_headers"] = pricing.price_orders(
         raw.order_headers, raw.order_items, raw.products, raw.seller_conditions
     )
-    store = new_store(spark, "raw_layer")
-    counts = [(name, store.write(name, frames[name])) for name in RAW_TABLES]
-    return literal_frame(spark, counts, "table_name string, row_count bigint")
+    run, counts = tables.last(LOADED) + 1, []
+    for name in RAW_TABLES:
+        observed = Observation()
+        tables.write(run, name, frames[name].observe(observed, F.count(F.lit(1)).alias("row_count")))
+        counts.append((name, observed.get["row_count"]))
+    return tables.keep(run, LOADED, literal_frame(raw.spark, counts, "table_name string, row_count bigint"))
+
+
+def read_raw_layer(tables: RunTables, name: str) -> DataFrame:
+    """A raw-layer table as the last complete load left it."""
+    return tables.spark.read.parquet(tables.attempt(tables.last(LOADED), name))
+
+
+def raw_layer_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load job: check each extract's schema, price items and orders, replace every raw table."""
+    return load_raw_layer(RawTables(spark, base_dir, validate=True), RunTables(spark, new_run_root(spark, "raw_layer")))
 
 
 def warehouse_full_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -470,6 +498,11 @@ def warehouse_full_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.full_build()
 
 
+def tested_warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the sales models, publish the rows that pass their tests and return the failures of the others."""
+    return CheckedBuild(spark, new_run_root(spark, "tested_build"), RawTables(spark, base_dir)).run()
+
+
 def warehouse_rerun_unchanged(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full build, then an incremental refresh on the same raw tables; returns the gold table."""
     warehouse = Warehouse(spark, new_store(spark, "warehouse"), RawTables(spark, base_dir))

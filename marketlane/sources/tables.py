@@ -48,14 +48,13 @@ def coerce_temporal(df: DataFrame) -> DataFrame:
 def read_source(spark: SparkSession, base_dir: str, name: str, validate: bool = False) -> DataFrame:
     """Scan one raw extract, ``<base_dir>/<name>.parquet``, with its declared schema.
 
-    With ``validate`` the file's own footer schema is read, temporal columns
-    stored as text are typed, and any remaining difference from the declared
-    schema raises ``SchemaMismatch``. Without it the declared schema is
-    imposed, which skips footer inference.
+    With ``validate`` the file's own footer schema is read, and any difference
+    from the declared one raises ``SchemaMismatch``, a date stored as text too.
+    Without it the declared schema is imposed, which skips footer inference.
     """
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     if validate:
-        found = coerce_temporal(spark.read.parquet(path))
+        found = spark.read.parquet(path)
         check_schema(name, found.schema)
         return found
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)

@@ -50,8 +50,30 @@ def test_temporal_text_is_typed_and_schemas_are_enforced(spark, tmp_path):
     assert typed.first().created_at == dt.datetime(2024, 3, 1, 10, 0)
     assert coerce_temporal(typed).schema == typed.schema
     text.write.parquet(str(tmp_path / "order_status.parquet"))
-    assert read_source(spark, str(tmp_path), "order_status", validate=True).count() == 1
+    with pytest.raises(SchemaMismatch):  # text is not taken for a stamp unless it is typed first
+        read_source(spark, str(tmp_path), "order_status", validate=True)
+    typed.write.parquet(str(tmp_path / "typed" / "order_status.parquet"))
+    assert read_source(spark, str(tmp_path / "typed"), "order_status", validate=True).count() == 1
     wrong = spark.createDataFrame([(1, 5)], "id bigint, status_name int")
     wrong.write.parquet(str(tmp_path / "payment_options.parquet"))
     with pytest.raises(SchemaMismatch):
         read_source(spark, str(tmp_path), "payment_options", validate=True)
+
+
+def test_a_load_replaces_the_raw_layer_of_its_folder(spark, tmp_path):
+    from golden import golden_rows, write_tables
+
+    from marketlane.jobs import load_raw_layer, read_raw_layer
+    from marketlane.sources.runs import RunTables
+    from marketlane.sources.tables import RawTables
+
+    rows, tables = golden_rows(), RunTables(spark, str(tmp_path / "layer"))
+    first = load_raw_layer(RawTables(spark, write_tables(spark, str(tmp_path / "one"), rows)), tables)
+    assert {r.table_name: r.row_count for r in first.collect()}["order_items"] == 5
+    rows["order_items"] = rows["order_items"][:2] * 2  # repeats stay, and nothing of the first load does
+    second = load_raw_layer(RawTables(spark, write_tables(spark, str(tmp_path / "two"), rows)), tables)
+    assert {r.table_name: r.row_count for r in second.collect()}["order_items"] == 4
+    assert sorted(r.price for r in read_raw_layer(tables, "order_items").collect()) == [50, 50, 100, 100]
+    # A load that stops half-way does not show.
+    tables.write(3, "order_items", spark.range(3))
+    assert read_raw_layer(RunTables(spark, tables.root), "order_items").count() == 4

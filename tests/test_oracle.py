@@ -7,6 +7,7 @@ from oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 from marketlane import jobs
 from marketlane.operators import analytics, baskets, bronze, gold, order_history, pricing, silver
+from marketlane.plans.tested_build import TESTED_BUILD_SQL
 
 CASES = {
     "bronze_orders": (jobs.bronze_orders, bronze.BRONZE_ORDERS_SQL),
@@ -58,6 +59,7 @@ CASES = {
     "month_close_restatement": (jobs.month_close_restatement, order_history.MONTH_CLOSE_RESTATEMENT_SQL),
     "refunds_after_payout": (jobs.refunds_after_payout, order_history.REFUNDS_AFTER_PAYOUT_SQL),
     "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "tested_warehouse_build": (jobs.tested_warehouse_build, TESTED_BUILD_SQL),
     "raw_layer_load": (jobs.raw_layer_load, jobs.RAW_LAYER_LOAD_SQL),
 }
 
@@ -78,6 +80,7 @@ ODD_CASES = [
     "seller_terms_correlation",
     "extract_version_summary",
     "month_close_restatement",
+    "tested_warehouse_build",
     "refunds_after_payout",
     "products_bought_together",
     "referential_integrity_report",
