@@ -34,6 +34,13 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few texts are held as Python strings."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(
     docs: DataFrame,
     prepare: Callable[[], Callable[[list[str | None]], Sequence[Sequence]]],

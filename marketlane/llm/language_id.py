@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlane.llm.common import map_texts, table
+from marketlane.llm.common import map_texts, small_batches, table
 from marketlane.llm.training import fold, labelled_texts
 
 BUCKETS = 1 << 15
@@ -186,7 +186,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return score > model.reject_up_to if model.languages else has_letters(text)
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             text, lang = (batch.schema.get_field_index(name) for name in ("text", "lang"))
             texts = batch.column(text).to_pylist()
             found = [model.predict(text) for text in texts]

@@ -12,9 +12,11 @@ of at least ``SIMILARITY``; documents that links connect form a group.
 4. The remaining pairs are confirmed on their full shingle sets.
 
 A band shared by many documents is never expanded into all its pairs. First,
-each member is compared with one leader of the band only. Bands choose their
-leaders independently, so each document meets several, which links most large
-groups of copies. Then only members that are still in different groups are
+each member is compared with two leaders of the band only. One is the member whose
+bands are the commonest over all: the text that others were copied from shares
+more bands with them than they do with each other. The other is chosen by chance,
+anew in each band, so each document meets several. That links most large groups
+of copies. Then only members that are still in different groups are
 compared with each other, so no group is split for want of a comparison. The
 pruning happens inside the join, which hands on only pairs that may be links.
 """
@@ -166,16 +168,17 @@ def near_duplicates(docs: DataFrame, **columns: str) -> DataFrame:
     )
     looks = texts.select("id", "look")
 
-    # Bands that at least two classes share, with all their members and a leader.
+    # Bands that at least two classes share, with all their members.
     banded = texts.select(F.explode("bands").alias("band"), "id")
-    leader = F.min_by("id", F.xxhash64("id", "band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), leader.alias("leader"))
-    shared = shared.where("first < last").select("band", "leader")
-    members = stored(banded.join(shared, "band").select("band", "id", "leader"), "duplicate-bands")
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("shared_by")).where("shared_by > 1")
+    members = stored(banded.join(shared, "band").select("band", "id", "shared_by"), "duplicate-bands")
 
     # First round: each member with the leaders of its bands.
-    near = members.where("id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-    near = near.distinct()
+    common = members.groupBy("id").agg(F.sum("shared_by").alias("common"))
+    leaders = F.array(F.max_by("id", F.struct("common", "id")), F.min_by("id", F.xxhash64("id", "band"))).alias("leaders")
+    chosen = members.join(common, "id").groupBy("band").agg(leaders)
+    near = members.join(chosen, "band").select("id", F.explode("leaders").alias("leader")).where("id != leader")
+    near = near.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
     for end, look in (("a", "left"), ("b", "right")):
         near = near.join(looks.select(F.col("id").alias(end), F.col("look").alias(look)), end)
     pairs = near.where(may_be_linked("left", "right")).select("a", "b")

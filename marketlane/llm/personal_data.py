@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlane.llm.common import map_texts, table
+from marketlane.llm.common import map_texts, small_batches, table
 
 KEEP_SCORE = 0.5
 CONTEXT_BONUS = 0.4
@@ -202,7 +202,7 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text", length_column
     """
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             at = batch.schema.get_field_index(text_column)
             kind = batch.schema.field(at).type
             texts = (value.as_py() for value in batch.column(at))

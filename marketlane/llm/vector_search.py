@@ -42,10 +42,16 @@ FEW = 0.3  # share of a shard's vectors left at which exact scores are cheaper t
 def whole_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """(vec_id, vector) with components ``floor(SCALE * x)``; vectors with a missing or non-finite component go."""
     component = F.col(vector_column)
+
+    def whole(x):
+        scaled = x.cast("double") * SCALE
+        # From 2^52 on every double is a whole number, and the largest do not fit into a long.
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
     finite = F.forall(component, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.where(F.col(id_column).isNotNull() & component.isNotNull() & finite).select(
         F.col(id_column).cast("long").alias("vec_id"),
-        F.transform(component, lambda x: F.floor(x.cast("double") * SCALE).cast("int")).alias("vector"),
+        F.transform(component, whole).alias("vector"),
     )
 
 
@@ -57,7 +63,9 @@ def blocks(vectors: DataFrame, size: int, with_postings: bool) -> DataFrame:
     """
 
     def packed(number: int, ids: list[int], rows: list[list[int]]) -> pa.RecordBatch:
-        matrix = np.array(rows, np.int32).reshape(len(rows), -1)
+        matrix = np.array(rows, np.float64).reshape(len(rows), len(rows[0]))
+        if np.abs(matrix).max(initial=0) < 2**31:
+            matrix = matrix.astype(np.int32)
         postings = np.argsort(matrix, axis=0, kind="stable").T.astype(np.int32) if with_postings else np.zeros(0)
         task = TaskContext.get().partitionId()
         values = [task << 32 | number, matrix.shape[1], np.array(ids, np.int64).tobytes(), matrix.tobytes()]
@@ -82,12 +90,19 @@ def blocks(vectors: DataFrame, size: int, with_postings: bool) -> DataFrame:
     return vectors.mapInArrow(run, "block long, dimensions long, ids binary, vectors binary, postings binary")
 
 
+def unpacked_vectors(data: bytes, count: int, dimensions: int) -> np.ndarray:
+    """The vectors of a block, which hold 32-bit integers or, if these are too small, doubles."""
+    kind = np.float64 if len(data) > 4 * count * dimensions else np.int32
+    return np.frombuffer(data, kind).reshape(count, dimensions)
+
+
 class Shard:
     """One shard of the index, ready for queries."""
 
     def __init__(self, dimensions: int, ids: bytes, vectors: bytes, postings: bytes):
         self.ids = np.frombuffer(ids, np.int64)
-        self.vectors = np.frombuffer(vectors, np.int32).reshape(len(self.ids), dimensions)
+        self.vectors = unpacked_vectors(vectors, len(self.ids), dimensions)
+        self.largest = np.abs(self.vectors.astype(np.float64)).max(axis=0)
         listed = np.frombuffer(postings, np.int32).reshape(dimensions, len(self.ids)).astype(np.intp)
         self.segments: list[np.ndarray] = []
         limits = []
@@ -97,18 +112,34 @@ class Shard:
             for start, end in zip(starts, [*starts[1:], len(values)]):
                 self.segments.append(order[start:end])
                 limits.append((dimension, values[start], values[end - 1]))
-        self.dimension, self.lowest, self.highest = np.array(limits, np.int64).reshape(-1, 3).T
+        self.dimension, self.lowest, self.highest = np.array(limits, np.float64).reshape(-1, 3).T
+        self.dimension = self.dimension.astype(np.intp)
         self.sizes = np.array([len(segment) for segment in self.segments])
 
     def exact(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Inner products of some of the vectors with ``weights``."""
         return self.vectors[rows].astype(np.int64) @ weights
 
+    def ranked(self, rows: np.ndarray, scores: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+        best = np.lexsort((self.ids[rows], ~scores))[:top]
+        return self.ids[rows][best], scores[best]
+
+    def search_large(self, query_id: int, query: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`search`, for numbers of any size; scores beyond 64 bits become the nearest 64-bit number."""
+        rows, weights = np.flatnonzero(self.ids != query_id), list(map(int, query.tolist()))
+        scores = [sum(w * int(x) for w, x in zip(weights, vector)) for vector in self.vectors[rows].tolist()]
+        return self.ranked(rows, np.array([min(max(s, -(2**63)), 2**63 - 1) for s in scores], np.int64), top)
+
     def search(self, query_id: int, query: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids, scores) of the best vectors other than the query's own, ties to smaller ids."""
+        # Impacts are at most twice as large as the scores, and are counted in the same number.
+        with np.errstate(over="ignore"):
+            reach = np.abs(query.astype(np.float64)) @ self.largest
+        if not len(query) or reach * 4 * (len(query) + 1) >= 2**53:
+            return self.search_large(query_id, query, top)
         weights = query.astype(np.int64)
         weight = weights[self.dimension]
-        most = np.maximum(weight * self.lowest, weight * self.highest)
+        most = np.maximum(weight * self.lowest, weight * self.highest).astype(np.int64)
         # Each dimension adds at least its weakest segment's limit; impacts count from there.
         floor = np.full(len(weights), np.iinfo(np.int64).max)
         np.minimum.at(floor, self.dimension, most)
@@ -137,9 +168,7 @@ class Shard:
                 left = left[bound >= bar]
             if len(left) <= FEW * len(self.ids) or done >= len(order):
                 break
-        scores = self.exact(left, weights)
-        best = np.lexsort((self.ids[left], -scores))[:top]
-        return self.ids[left][best], scores[best]
+        return self.ranked(left, self.exact(left, weights), top)
 
 
 def search(index: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
@@ -164,7 +193,7 @@ def search(index: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
                 dimensions, ids, vectors, postings, _, query_ids, asked = (c[row].as_py() for c in batch.columns)
                 shard = Shard(dimensions, ids, vectors, postings)
                 query_ids = np.frombuffer(query_ids, np.int64)
-                rows = np.frombuffer(asked, np.int32).reshape(len(query_ids), dimensions)
+                rows = unpacked_vectors(asked, len(query_ids), dimensions)
                 found = [shard.search(query_id, query, top) for query_id, query in zip(query_ids, rows)]
                 columns = [
                     np.repeat(query_ids, [len(ids) for ids, _ in found]),
@@ -184,7 +213,7 @@ def nearest_vectors(vectors: DataFrame, every: int = QUERY_EVERY, top: int = TOP
 
     Returns (query_id, rank, vec_id, score), ranks from 1, ties to smaller ids.
     A query never finds its own id. Vectors that are null or hold null or
-    non-finite components take no part. Repeated rows are each found, but ask
+    non-finite components take no part; those without components score 0. Repeated rows are each found, but ask
     once. Without queries or other vectors the result is empty.
     """
     whole = whole_vectors(vectors, **columns)

@@ -14,7 +14,7 @@ def brute_force(rows, every=50, top=5):
               and all(x is not None and np.isfinite(x) for x in v)]
     result = set()
     for query, vector in {i: v for i, v in usable if i % every == 0}.items():
-        scored = [(-int(np.dot(vector, v)), i) for i, v in usable if i != query and len(v) == len(vector)]
+        scored = [(-min(max(sum(a * b for a, b in zip(vector, v)), -(2**63)), 2**63 - 1), i) for i, v in usable if i != query and len(v) == len(vector)]
         result |= {(query, rank, i, -score) for rank, (score, i) in enumerate(sorted(scored)[:top], 1)}
     return result
 
@@ -33,6 +33,7 @@ def test_ties_and_odd_vectors(spark, shape, monkeypatch):
     if len(rows) > 200:
         rows += [(1000, None), (1050, [None] * shape[1]), (1100, [float("nan")] * shape[1]), (1150, [float("inf")] * shape[1]),
                  (None, [1.0] * shape[1]), (1200, [0.0] * shape[1])]
+        rows += [(1250, []), (1251, []), (1300, [1e9] * shape[1]), (1301, [-1e9] * shape[1]), (1350, [4e6] * shape[1]), (1400, [2.0**120] * shape[1])]
     frame = spark.createDataFrame([(*row, "x", 1) for row in rows], "vec_id long, embedding array<float>, score string, rank int")
     assert {tuple(r) for r in nearest_vectors(frame).collect()} == brute_force(rows)
 
