@@ -8,7 +8,10 @@ of at least ``SIMILARITY``; documents that links connect form a group.
    band are candidates.
 3. A candidate pair is compared by batches of its signatures. After each batch,
    the share of equal values bounds how likely a similarity of ``SIMILARITY``
-   still is. Below ``MISS_PROBABILITY`` the pair is dropped.
+   still is. Below ``MISS_PROBABILITY`` the pair is dropped. The last batch is an
+   odd sketch: which of many buckets hold an odd number of a set's shingles. Two
+   sets differ by at least as many shingles as their sketches differ by bits, which
+   tells a similarity just below ``SIMILARITY`` from one just above it.
 4. The remaining pairs are confirmed on their full shingle sets.
 
 A band shared by many documents is never expanded into all its pairs. First,
@@ -44,6 +47,9 @@ BATCH = 64 // BITS  # values compared at a time: those that fit into one long
 BATCHES = 13
 CHECKED_AFTER = (1, 2, 4, 7, 10, 13)  # batches after which a pair may be dropped
 
+PARITY_BITS = 1024  # buckets of the odd sketch
+PARITY_DEVIATIONS = 5  # a pair's sketches may differ by this much more than expected: missed with probability 3e-7
+
 
 def _at_most(successes: int, trials: int, chance: float) -> float:
     """Probability of at most ``successes`` in ``trials``."""
@@ -66,11 +72,31 @@ def allowed_misses(trials: int, similarity: float = SIMILARITY, miss: float = MI
     return -1
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per bucket: whether it holds an odd number of the shingles."""
+    held = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+
+
+def allowed_parity_difference(total: F.Column) -> F.Column:
+    """Most bits by which the odd sketches of two linked sets with ``total`` shingles together may differ.
+
+    Linked sets differ by a bounded number of shingles, and their sketches by no
+    more bits than that. In large sets many differences meet in one bucket, so
+    fewer bits differ; the expected number and its spread then give the limit.
+    """
+    differing = total * (1 - SIMILARITY) / (1 + SIMILARITY)
+    odd = (1 - F.exp(differing * math.log1p(-2 / PARITY_BITS))) / 2
+    spread = F.sqrt(PARITY_BITS * odd * (1 - odd))
+    return F.least(differing + 1e-6, PARITY_BITS * odd + PARITY_DEVIATIONS * spread)
+
+
 def may_be_linked(left: str, right: str) -> F.Column:
-    """Whether two classes, given by the names of their (n_shingles, sketch) structs, can still be linked.
+    """Whether two classes, given by the names of their (n_shingles, sketch, parity) structs, can still be linked.
 
     Tests the sizes of the sets first, which bound the similarity exactly, then
-    the signatures batch by batch. A condition that fails ends the evaluation.
+    the signatures batch by batch and the odd sketches. A condition that fails
+    ends the evaluation.
     """
     sizes = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")
     passed = F.least(*sizes) >= F.lit(SIMILARITY) * F.greatest(*sizes)
@@ -86,14 +112,20 @@ def may_be_linked(left: str, right: str) -> F.Column:
     for batches in CHECKED_AFTER:
         total = sum((unequal(batch) for batch in range(1, batches)), unequal(0))
         passed = passed & (total <= allowed_misses(batches * BATCH))
-    return passed
+
+    def differing(part: int) -> F.Column:
+        return F.bit_count(F.col(f"{left}.parity")[part].bitwiseXOR(F.col(f"{right}.parity")[part]))
+
+    bits = sum((differing(part) for part in range(1, PARITY_BITS // 64)), differing(0))
+    return passed & (bits <= allowed_parity_difference(sizes[0] + sizes[1]))
 
 
 def features(docs: DataFrame, **columns: str) -> DataFrame:
-    """(doc_id, n_shingles, set_key, sketch, bands) of each document.
+    """(doc_id, n_shingles, set_key, sketch, parity, bands) of each document.
 
     ``set_key`` is the same for equal shingle sets only. ``sketch`` packs a few
-    bits of each signature value, and ``bands`` has one key per band.
+    bits of each signature value, ``parity`` is the odd sketch, and ``bands`` has
+    one key per band.
     """
 
     def prepare():
@@ -105,18 +137,20 @@ def features(docs: DataFrame, **columns: str) -> DataFrame:
             for text in texts:
                 shingles = shingle_set(text)
                 if not len(shingles):
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None, None, None))
                     continue
                 signature = hasher.signature(shingles)
                 low = (signature & np.uint32(2**BITS - 1)).astype(np.uint64).reshape(BATCHES, BATCH)
                 sketch = np.bitwise_or.reduce(low << shifts, axis=1)
                 banded = signature[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
-                rows.append((len(shingles), set_key(shingles), sketch.view(np.int64), band_keys(banded)))
+                looks = sketch.view(np.int64), parity_sketch(shingles)
+                rows.append((len(shingles), set_key(shingles), *looks, band_keys(banded)))
             return list(zip(*rows))
 
         return work
 
-    return map_texts(docs, prepare, "n_shingles long, set_key binary, sketch array<long>, bands array<long>", **columns)
+    found = "n_shingles long, set_key binary, sketch array<long>, parity array<long>, bands array<long>"
+    return map_texts(docs, prepare, found, **columns)
 
 
 def set_key(shingles: np.ndarray) -> bytes:
@@ -162,7 +196,7 @@ def near_duplicates(docs: DataFrame, **columns: str) -> DataFrame:
     classes = stored(known.groupBy("set_key").agg(F.min("doc_id").alias("id")), "duplicate-classes")
     texts = stored(
         known.join(classes, (known["doc_id"] == classes["id"]) & (known["set_key"] == classes["set_key"])).select(
-            "id", F.struct("n_shingles", "sketch").alias("look"), "bands"
+            "id", F.struct("n_shingles", "sketch", "parity").alias("look"), "bands"
         ),
         "duplicate-texts",
     )

@@ -6,11 +6,18 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marketlane.llm.components import components
-from marketlane.llm.near_duplicates import allowed_misses, drop_near_duplicates, near_duplicates
+from marketlane.llm.near_duplicates import (
+    allowed_misses,
+    allowed_parity_difference,
+    drop_near_duplicates,
+    near_duplicates,
+    parity_sketch,
+)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {upper: upper + 32 for upper in range(65, 91)}
@@ -87,6 +94,34 @@ def test_a_large_group_of_near_copies_is_one_group(spark):
     assert [tuple(row) for row in groups.collect()] == [(0, 3001)]
 
 
+def test_edited_copies_without_their_original(spark):
+    """Most pairs lie close to the limit, and some copies are linked with no other."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(300):
+        edited = list(words)
+        for place in rng.sample(range(150), rng.randint(1, 7)):
+            edited[place] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(edited)))
+    result = found(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert result == expected(rows)
+    assert 1 < len({group for _, group in result.values()}) < 300
+
+
+@pytest.mark.parametrize("size", [1, 30, 400, 3000, 40_000])
+def test_odd_sketches_of_linked_sets_stay_within_the_limit(spark, size):
+    rng = np.random.default_rng(size)
+    found = []
+    for _ in range(50):
+        shared, left, right = np.split(rng.integers(0, 2**64, 8 * size, np.uint64), [6 * size, 7 * size])
+        both = [np.concatenate([shared, own]) for own in (left, right)]  # a similarity of exactly 0.75
+        differing = parity_sketch(both[0]) ^ parity_sketch(both[1])
+        found.append(int(np.unpackbits(differing.view(np.uint8)).sum()))
+    limit = spark.range(1).select(allowed_parity_difference(F.lit(14 * size))).first()[0]
+    assert max(found) <= limit <= 2 * size + 1
+
+
 def test_odd_rows(spark):
     schema = "text string, doc_id long, band string, component_id int, kept string, id long, shingles int"
     rows = [
