@@ -13,7 +13,7 @@ import functools
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlane.operators import analytics, approx, baskets, checks, order_history, pricing, silver
+from marketlane.operators import analytics, approx, baskets, checks, ledger, order_history, pricing, silver
 from marketlane.operators.silver import SALES_LINES_CTE
 from marketlane.operators.incremental import changed_rows
 from marketlane.operators.versions import latest_version
@@ -461,6 +461,19 @@ def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.products_bought_together(m.bronze_orders, m.bronze_order_items, m.bronze_products)
 
 
+def daily_order_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders standing in each status at the end of every day."""
+    raw = RawTables(spark, base_dir)
+    return order_history.daily_order_backlog(raw.order_headers, raw.order_status)
+
+
+def monthly_trial_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the journal of all sales, installments and payouts, and balance its accounts per month."""
+    store = new_store(spark, "journal")
+    store.write("journal", ledger.journal(_models(spark, base_dir).lines))
+    return ledger.trial_balance(store.read("journal"))
+
+
 # -- warehouse runs ----------------------------------------------------------------------------
 
 

@@ -1,4 +1,4 @@
-"""Analyses of an order's versions over time: what was known at a month's close, and refunds after payouts."""
+"""Analyses of an order's versions over time: month closes, refunds after payouts and the daily backlog."""
 
 from __future__ import annotations
 
@@ -114,6 +114,45 @@ def refunds_after_payout(lines: DataFrame, headers: DataFrame, status: DataFrame
     )
 
 
+def daily_order_backlog(headers: DataFrame, status: DataFrame) -> DataFrame:
+    """Orders in each status at the end of every day, and how many entered and left it since the day before.
+
+    Covers every day from the first version to the last and every status that a
+    version has; unknown statuses form a group of their own. Only days on which an
+    order changed its status are counted, and a running sum over days carries
+    them forward, so no order is repeated for the days it stands still.
+    Versions without a stamp belong to no day and are left out.
+    """
+    labels = status.select(F.col("id").alias("status_id"), F.col("status_name").alias("status"))
+    stamped = headers.where(F.col("updated_at").isNotNull()).select("id", "status_id", "updated_at")
+    versions = stamped.join(labels, "status_id", "left").withColumn("day", F.to_date("updated_at"))
+    at_end = versions.groupBy("id", "day").agg(F.max(F.struct("updated_at", "status"))["status"].alias("status"))
+    history = Window.partitionBy("id").orderBy("day")
+    moved = at_end.withColumns(
+        {"before": F.lag("status").over(history), "is_new": F.lag(F.lit(False), 1, True).over(history)}
+    ).where(F.col("is_new") | ~F.col("status").eqNullSafe(F.col("before")))
+    moves = moved.groupBy("day", "status", "before", "is_new").agg(F.count(F.lit(1)).alias("orders"))
+    none = F.lit(0).cast("long")
+    entered = F.struct("status", F.col("orders").alias("entered"), none.alias("departed"))
+    departed = F.struct(F.col("before").alias("status"), none.alias("entered"), F.col("orders").alias("departed"))
+    sides = F.when(F.col("is_new"), F.array(entered)).otherwise(F.array(entered, departed))
+    changes = moves.select("day", F.inline(sides)).groupBy("day", "status").agg(
+        F.sum("entered").alias("entered"), F.sum("departed").alias("departed")
+    )
+
+    seen = versions.groupBy("status").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    period = seen.agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first IS NOT NULL")
+    days = period.select(F.explode(F.sequence("first", "last")).alias("day"))
+    grid = days.crossJoin(seen.select("status")).alias("g")
+    same = (F.col("g.day") == F.col("c.day")) & F.col("g.status").eqNullSafe(F.col("c.status"))
+    so_far = Window.partitionBy("status").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        grid.join(changes.alias("c"), same, "left")
+        .select("g.day", "g.status", *[F.coalesce(f"c.{side}", none).alias(side) for side in ("entered", "departed")])
+        .select("day", "status", F.sum(F.col("entered") - F.col("departed")).over(so_far).alias("orders"), "entered", "departed")
+    )
+
+
 # DuckDB statements over the raw tables that state what these analyses return.
 MONTH_CLOSE_RESTATEMENT_SQL = f"""
 WITH priced AS (SELECT DISTINCT * FROM ({PRICE_ORDERS_SQL})),
@@ -162,3 +201,29 @@ SELECT seller_id, seller_name, currency, count(*) AS sales, CAST(sum(products_va
        max(refund_date) AS last_refund
 FROM sales_lines JOIN refunds USING (id) WHERE refund_date > date_liquidation
 GROUP BY seller_id, seller_name, currency"""
+
+DAILY_ORDER_BACKLOG_SQL = """
+WITH versions AS (
+  SELECT DISTINCT h.id, h.updated_at, s.status_name AS status FROM order_headers h
+  LEFT JOIN order_status s ON s.id = h.status_id WHERE h.updated_at IS NOT NULL
+),
+spans AS (SELECT *, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS ended FROM versions),
+days AS (
+  SELECT CAST(unnest(generate_series(CAST(min(updated_at) AS DATE), CAST(max(updated_at) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM versions
+),
+standing AS (
+  SELECT d.day, v.id, v.status FROM days d
+  JOIN spans v ON v.updated_at < d.day + INTERVAL 1 DAY AND (v.ended IS NULL OR v.ended >= d.day + INTERVAL 1 DAY)
+),
+compared AS (
+  SELECT COALESCE(n.day, CAST(o.day + 1 AS DATE)) AS day, CASE WHEN n.id IS NULL THEN o.status ELSE n.status END AS status,
+         n.id AS now_id, o.id AS before_id
+  FROM standing n FULL JOIN standing o
+    ON o.id = n.id AND o.day + 1 = n.day AND COALESCE(o.status, '') = COALESCE(n.status, '')
+)
+SELECT d.day, s.status, count(c.now_id) AS orders, count(c.now_id) FILTER (WHERE c.before_id IS NULL) AS entered,
+       count(c.before_id) FILTER (WHERE c.now_id IS NULL) AS departed
+FROM days d CROSS JOIN (SELECT DISTINCT status FROM versions) s
+LEFT JOIN compared c ON c.day = d.day AND COALESCE(c.status, '') = COALESCE(s.status, '')
+GROUP BY d.day, s.status"""

@@ -6,7 +6,7 @@ import pytest
 from oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 from marketlane import jobs
-from marketlane.operators import analytics, baskets, bronze, gold, order_history, pricing, silver
+from marketlane.operators import analytics, baskets, bronze, gold, ledger, order_history, pricing, silver
 from marketlane.plans.tested_build import TESTED_BUILD_SQL
 
 CASES = {
@@ -59,6 +59,8 @@ CASES = {
     "month_close_restatement": (jobs.month_close_restatement, order_history.MONTH_CLOSE_RESTATEMENT_SQL),
     "refunds_after_payout": (jobs.refunds_after_payout, order_history.REFUNDS_AFTER_PAYOUT_SQL),
     "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "daily_order_backlog": (jobs.daily_order_backlog, order_history.DAILY_ORDER_BACKLOG_SQL),
+    "monthly_trial_balance": (jobs.monthly_trial_balance, ledger.MONTHLY_TRIAL_BALANCE_SQL),
     "tested_warehouse_build": (jobs.tested_warehouse_build, TESTED_BUILD_SQL),
     "raw_layer_load": (jobs.raw_layer_load, jobs.RAW_LAYER_LOAD_SQL),
 }
@@ -80,6 +82,8 @@ ODD_CASES = [
     "seller_terms_correlation",
     "extract_version_summary",
     "month_close_restatement",
+    "daily_order_backlog",
+    "monthly_trial_balance",
     "tested_warehouse_build",
     "refunds_after_payout",
     "products_bought_together",

@@ -57,3 +57,42 @@ def test_baskets(spark, tmp_path):
     rows["order_items"] += [(6, 2, 1, 1, T0, T0), (7, 1, 1, 1, T0, T0), (8, 4, 2, 1, T0, T0), (9, 1, 99, 1, T0, T0)]
     got = rows_of(jobs.products_bought_together(spark, write_tables(spark, str(tmp_path), rows)))
     assert got == [(1, 1, 2, 1, 0.5, 1.5), (1, 2, 3, 1, 0.5, 0.75), (2, 1, 1, 1, 1.0, 1.5), (3, 1, 1, 1, 0.5, 0.75)]
+
+
+def test_backlog_at_the_end_of_each_day(spark, tmp_path):
+    rows = golden_rows()
+    day = dt.date(2024, 1, 1)
+    stamps = [
+        (1, 3, dt.datetime(2024, 1, 1, 9)),
+        (1, 4, dt.datetime(2024, 1, 1, 12)),  # only the day's last status counts
+        (1, 5, at(1, 4)),  # midnight belongs to the day that begins
+        (2, 4, dt.datetime(2024, 1, 2, 8)),
+        (2, 9, dt.datetime(2024, 1, 4, 7)),  # a status without a label
+        (2, 4, dt.datetime(2024, 1, 4, 9)),  # back by the end of the day: no move
+    ]
+    rows["order_headers"] = [(i, 1, day, 1, s, 1, T0, stamp) for i, s, stamp in stamps] * 2
+    got = jobs.daily_order_backlog(spark, write_tables(spark, str(tmp_path), rows)).collect()
+    assert len(got) == 4 * 4  # four days; Approved, Sent, Delivered and none
+    moved = {(row.day.day, row.status): tuple(row)[2:] for row in got if any(tuple(row)[2:])}
+    assert moved == {
+        (1, "Sent"): (1, 1, 0),
+        (2, "Sent"): (2, 1, 0),
+        (3, "Sent"): (2, 0, 0),
+        (4, "Sent"): (1, 0, 1),
+        (4, "Delivered"): (1, 1, 0),
+    }
+
+
+def test_trial_balance_of_one_sale(spark, tmp_path):
+    rows = golden_rows()
+    rows["order_headers"] = rows["order_headers"][1:2]  # a mug for 20.00 and a fee of 2.00, paid at once
+    got = rows_of(jobs.monthly_trial_balance(spark, write_tables(spark, str(tmp_path), rows)))
+    january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    assert got == [
+        (january, "USD", "buyer_receivable", D("22.00"), D("22.00"), D("0.00")),
+        (january, "USD", "cash", D("22.00"), D("0.00"), D("22.00")),
+        (january, "USD", "fee_income", D("0.00"), D("2.00"), D("-2.00")),
+        (january, "USD", "seller_payable", D("0.00"), D("20.00"), D("-20.00")),
+        (february, "USD", "cash", D("0.00"), D("20.00"), D("2.00")),
+        (february, "USD", "seller_payable", D("20.00"), D("0.00"), D("0.00")),
+    ]
