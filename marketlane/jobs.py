@@ -461,6 +461,14 @@ def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.products_bought_together(m.bronze_orders, m.bronze_order_items, m.bronze_products)
 
 
+def seller_payout_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write what every seller is paid on each payout date, less what is recovered for refunds."""
+    m = _models(spark, base_dir)
+    store = new_store(spark, "payouts")
+    store.write("payouts", order_history.seller_payout_run(m.lines, m.raw.order_headers, m.raw.order_status))
+    return store.read("payouts")
+
+
 def daily_order_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders standing in each status at the end of every day."""
     raw = RawTables(spark, base_dir)

@@ -114,6 +114,43 @@ def refunds_after_payout(lines: DataFrame, headers: DataFrame, status: DataFrame
     )
 
 
+def seller_payout_run(lines: DataFrame, headers: DataFrame, status: DataFrame) -> DataFrame:
+    """What each seller is paid on each payout date, less what the seller owes for refunded orders.
+
+    Delivered sales are due on their payout date. So are sales refunded after it,
+    which are recovered from the refund date on. A seller who owes more than is due
+    is paid nothing and carries the rest over. What is owed is how far the running
+    sum of recoveries less dues stands above the lowest it has been, and each new
+    low is paid out; so two running windows over a seller's dates replace a
+    date-by-date calculation. Sales without a date or amount are left out.
+    """
+    sales = lines.join(refunded_orders(headers, status), "id", "left").where("date_liquidation IS NOT NULL AND products_value IS NOT NULL")
+    refunded = F.coalesce(F.col("refund_date") > F.col("date_liquidation"), F.lit(False))
+    delivered = F.coalesce(F.col("status") == DELIVERED, F.lit(True))
+    none, value = F.lit(0).cast(MONEY_TOTAL), F.col("products_value").cast(MONEY_TOTAL)
+    due = F.struct(F.col("date_liquidation").alias("payout_date"), value.alias("due"), none.alias("recovered"))
+    recovery = F.struct(F.col("refund_date").alias("payout_date"), none.alias("due"), value.alias("recovered"))
+    events = sales.where(delivered | refunded).select(
+        "seller_id", "currency", F.inline(F.when(refunded, F.array(due, recovery)).otherwise(F.array(due)))
+    )
+    daily = events.groupBy("seller_id", "currency", "payout_date").agg(
+        *[F.sum(side).cast(MONEY_TOTAL).alias(side) for side in ("due", "recovered")]
+    )
+    dates = Window.partitionBy("seller_id").orderBy("payout_date")
+    so_far = dates.rowsBetween(Window.unboundedPreceding, 0)
+    sums = daily.withColumn("sum", F.sum(F.col("recovered") - F.col("due")).over(so_far))
+    lows = sums.withColumn("low", F.least(F.min("sum").over(so_far), F.lit(0)))
+    return lows.select(
+        "seller_id",
+        "payout_date",
+        "currency",
+        "due",
+        "recovered",
+        (F.coalesce(F.lag("low").over(dates), F.lit(0)) - F.col("low")).cast(MONEY_TOTAL).alias("paid"),
+        (F.col("sum") - F.col("low")).cast(MONEY_TOTAL).alias("owed"),
+    )
+
+
 def daily_order_backlog(headers: DataFrame, status: DataFrame) -> DataFrame:
     """Orders in each status at the end of every day, and how many entered and left it since the day before.
 
@@ -182,8 +219,7 @@ SELECT CAST(order_month AS DATE) AS order_month, count(r.id) AS reported_orders,
 FROM reported r FULL JOIN present c USING (id, order_month)
 GROUP BY order_month"""
 
-REFUNDS_AFTER_PAYOUT_SQL = f"""
-WITH {SALES_LINES_CTE},
+REFUNDS_CTE = f"""{SALES_LINES_CTE},
 versions AS (
   SELECT DISTINCT h.id, h.updated_at, s.status_name AS status FROM order_headers h
   LEFT JOIN order_status s ON s.id = h.status_id
@@ -196,12 +232,42 @@ refunds AS (
   SELECT v.id, CAST(min(v.updated_at) AS DATE) AS refund_date FROM versions v
   JOIN last_other o ON o.id = v.id AND o.status = 'Delivered' AND v.updated_at > o.at
   GROUP BY v.id
-)
+)"""
+
+REFUNDS_AFTER_PAYOUT_SQL = f"""
+WITH {REFUNDS_CTE}
 SELECT seller_id, seller_name, currency, count(*) AS sales, CAST(sum(products_value) AS DECIMAL(28,2)) AS amount,
        max(refund_date) AS last_refund
 FROM sales_lines JOIN refunds USING (id) WHERE refund_date > date_liquidation
 GROUP BY seller_id, seller_name, currency"""
 
+# Works the payouts out date by date.
+SELLER_PAYOUT_RUN_SQL = f"""
+WITH RECURSIVE {REFUNDS_CTE},
+recovered_sales AS (SELECT * FROM sales_lines JOIN refunds USING (id) WHERE refund_date > date_liquidation),
+events AS (
+  SELECT seller_id, currency, date_liquidation AS payout_date, products_value AS due, CAST(0 AS DECIMAL(18,2)) AS recovered FROM delivered_lines
+  UNION ALL
+  SELECT seller_id, currency, date_liquidation, products_value, 0 FROM recovered_sales
+  UNION ALL
+  SELECT seller_id, currency, refund_date, 0, products_value FROM recovered_sales
+  WHERE products_value IS NOT NULL
+),
+daily AS MATERIALIZED (
+  SELECT seller_id, payout_date, currency, sum(due) AS due, sum(recovered) AS recovered,
+         row_number() OVER (PARTITION BY seller_id ORDER BY payout_date) AS n
+  FROM events WHERE payout_date IS NOT NULL AND due IS NOT NULL GROUP BY seller_id, payout_date, currency
+),
+run AS (
+  SELECT seller_id, n, CAST(recovered - due AS DECIMAL(28,2)) AS open FROM daily WHERE n = 1
+  UNION ALL
+  SELECT d.seller_id, d.n, CAST(greatest(r.open, 0) + d.recovered - d.due AS DECIMAL(28,2))
+  FROM run r JOIN daily d ON d.seller_id = r.seller_id AND d.n = r.n + 1
+)
+SELECT seller_id, payout_date, currency, CAST(due AS DECIMAL(28,2)) AS due, CAST(recovered AS DECIMAL(28,2)) AS recovered,
+       greatest(-open, 0) AS paid, greatest(open, 0) AS owed
+FROM daily JOIN run USING (seller_id, n)"""
+
 DAILY_ORDER_BACKLOG_SQL = """
 WITH versions AS (
   SELECT DISTINCT h.id, h.updated_at, s.status_name AS status FROM order_headers h

@@ -59,6 +59,7 @@ CASES = {
     "month_close_restatement": (jobs.month_close_restatement, order_history.MONTH_CLOSE_RESTATEMENT_SQL),
     "refunds_after_payout": (jobs.refunds_after_payout, order_history.REFUNDS_AFTER_PAYOUT_SQL),
     "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "seller_payout_run": (jobs.seller_payout_run, order_history.SELLER_PAYOUT_RUN_SQL),
     "daily_order_backlog": (jobs.daily_order_backlog, order_history.DAILY_ORDER_BACKLOG_SQL),
     "monthly_trial_balance": (jobs.monthly_trial_balance, ledger.MONTHLY_TRIAL_BALANCE_SQL),
     "tested_warehouse_build": (jobs.tested_warehouse_build, TESTED_BUILD_SQL),
@@ -82,6 +83,7 @@ ODD_CASES = [
     "seller_terms_correlation",
     "extract_version_summary",
     "month_close_restatement",
+    "seller_payout_run",
     "daily_order_backlog",
     "monthly_trial_balance",
     "tested_warehouse_build",

@@ -96,3 +96,21 @@ def test_trial_balance_of_one_sale(spark, tmp_path):
         (february, "USD", "cash", D("0.00"), D("20.00"), D("2.00")),
         (february, "USD", "seller_payable", D("20.00"), D("0.00"), D("0.00")),
     ]
+
+
+def test_payouts_recover_refunds_until_nothing_is_owed(spark, tmp_path):
+    rows = golden_rows()
+    january = [dt.date(2024, 1, day) for day in (1, 3, 11, 12)]  # Acme is paid ten days later
+    rows["order_headers"] = [(i, 1, day, 1, 5, 1, T0, at(1, 2)) for i, day in enumerate(january, 1)]
+    rows["order_headers"].append((1, 1, january[0], 1, 6, 1, T0, at(1, 12)))  # refunded a day after its payout
+    rows["order_items"] = [(1, 1, 1, 1, T0, T0)] + [(i, i, 2, 1, T0, T0) for i in (2, 3)]  # a lamp, then mugs
+    rows["order_items"].append((4, 4, 1, 1, T0, T0))  # another lamp
+    got = rows_of(jobs.seller_payout_run(spark, write_tables(spark, str(tmp_path), rows)))
+    expected = [  # day, due, recovered, paid, owed
+        (11, 100, 0, 100, 0),
+        (12, 0, 100, 0, 100),
+        (13, 20, 0, 0, 80),
+        (21, 20, 0, 0, 60),
+        (22, 100, 0, 40, 0),
+    ]
+    assert got == [(1, dt.date(2024, 1, day), "USD", *map(D, money)) for day, *money in expected]
