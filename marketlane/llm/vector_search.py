@@ -1,6 +1,6 @@
 """Exact top-k search by inner product over an impact-ordered index.
 
-Components are whole numbers. Vectors are indexed in shards of bounded size. For
+Components are whole numbers. Vectors are dealt to shards of bounded size. For
 each dimension, a shard lists its vectors by component, cut into segments of
 neighbouring values.
 
@@ -11,8 +11,8 @@ for each dimension not yet read. Vectors whose bound lies below the k-th best
 exact score seen so far are out, by proof. Reading stops once few are left, and
 those are scored exactly.
 
-Queries travel in blocks too. Each pair of a shard and a query block is one unit
-of work, so neither side ever has to fit into one task.
+Every vector moves to its shard once. The queries follow in blocks, of which a
+task holds a few at a time next to its shard.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +30,8 @@ SCALE = 256
 TOP = 5
 QUERY_EVERY = 50
 SHARD_VECTORS = 8192
-BLOCK_QUERIES = 256
+BLOCK_QUERIES = 128
 LEVEL_WIDTH = 16  # component values per segment
-MAX_TASKS = 20_000
 
 ROUNDS = 8  # parts in which the segments are read, with a test after each
 FEW = 0.3  # share of a shard's vectors left at which exact scores are cheaper than further reading
@@ -55,55 +53,15 @@ def whole_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column:
     )
 
 
-def blocks(vectors: DataFrame, size: int, with_postings: bool) -> DataFrame:
-    """Pack the vectors of each task into rows (block, dimensions, ids, vectors, postings) of at most ``size``.
-
-    A block holds vectors of one length. ``postings`` lists, per dimension, the
-    block's rows by rising component.
-    """
-
-    def packed(number: int, ids: list[int], rows: list[list[int]]) -> pa.RecordBatch:
-        matrix = np.array(rows, np.float64).reshape(len(rows), len(rows[0]))
-        if np.abs(matrix).max(initial=0) < 2**31:
-            matrix = matrix.astype(np.int32)
-        postings = np.argsort(matrix, axis=0, kind="stable").T.astype(np.int32) if with_postings else np.zeros(0)
-        task = TaskContext.get().partitionId()
-        values = [task << 32 | number, matrix.shape[1], np.array(ids, np.int64).tobytes(), matrix.tobytes()]
-        columns = [pa.array([value]) for value in (*values, postings.tobytes())]
-        return pa.RecordBatch.from_arrays(columns, names=["block", "dimensions", "ids", "vectors", "postings"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, tuple[list, list]] = {}
-        number = 0
-        for batch in batches:
-            for vec_id, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids, rows = waiting.setdefault(len(vector), ([], []))
-                ids.append(vec_id)
-                rows.append(vector)
-                if len(ids) == size:
-                    yield packed(number, *waiting.pop(len(vector)))
-                    number += 1
-        for ids, rows in waiting.values():
-            yield packed(number, ids, rows)
-            number += 1
-
-    return vectors.mapInArrow(run, "block long, dimensions long, ids binary, vectors binary, postings binary")
-
-
-def unpacked_vectors(data: bytes, count: int, dimensions: int) -> np.ndarray:
-    """The vectors of a block, which hold 32-bit integers or, if these are too small, doubles."""
-    kind = np.float64 if len(data) > 4 * count * dimensions else np.int32
-    return np.frombuffer(data, kind).reshape(count, dimensions)
-
-
 class Shard:
     """One shard of the index, ready for queries."""
 
-    def __init__(self, dimensions: int, ids: bytes, vectors: bytes, postings: bytes):
-        self.ids = np.frombuffer(ids, np.int64)
-        self.vectors = unpacked_vectors(vectors, len(self.ids), dimensions)
-        self.largest = np.abs(self.vectors.astype(np.float64)).max(axis=0)
-        listed = np.frombuffer(postings, np.int32).reshape(dimensions, len(self.ids)).astype(np.intp)
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids = ids
+        self.largest = np.abs(vectors).max(axis=0)
+        # Larger numbers stay doubles, which hold them as they are.
+        self.vectors = vectors.astype(np.int32) if self.largest.max(initial=0) < 2**31 else vectors
+        listed = np.argsort(self.vectors, axis=0, kind="stable").T
         self.segments: list[np.ndarray] = []
         limits = []
         for dimension, order in enumerate(listed):
@@ -171,39 +129,54 @@ class Shard:
         return self.ranked(left, self.exact(left, weights), top)
 
 
-def search(index: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
+def dealt(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """(own, asked): one partition per shard, with its share of ``vectors`` first and then all ``queries`` in blocks."""
+    shards = max(1, -(-vectors.count() // SHARD_VECTORS))
+    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
+    # Vectors are dealt out in turn, so that ids do not matter.
+    turn = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")
+    own = vectors.select(turn.alias("shard"), F.struct("vec_id", "vector").alias("own"))
+    asked = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).agg(
+        F.collect_list(F.struct("vec_id", "vector")).alias("asked")
+    )
+    sent = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "asked")
+    both = own.unionByName(sent, allowMissingColumns=True)
+    placed = both.repartitionById(shards, F.col("shard")).sortWithinPartitions(F.col("asked").isNotNull())
+    return placed.select("own", "asked")
+
+
+def search(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """The ``top`` best vectors of each query: (query_id, rank, vec_id, score).
 
-    ``index`` and ``queries`` come from :func:`blocks`. Only vectors as long as
-    the query are compared.
+    Both sides are (vec_id, vector) with whole components and are read more than
+    once, so they should be stored. Only vectors as long as the query are compared.
     """
-    asked = queries.select(
-        F.col("block").alias("query_block"),
-        F.col("dimensions").alias("query_dimensions"),
-        F.col("ids").alias("query_ids"),
-        F.col("vectors").alias("query_vectors"),
-    )
-    units = index.count() * queries.count()
-    work = index.crossJoin(asked).where("dimensions = query_dimensions")
-    spread = work.repartition(max(1, min(units, MAX_TASKS)), "block", "query_block").drop("block", "query_block")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        built: dict[int, Shard] = {}
         for batch in batches:
-            for row in range(batch.num_rows):
-                dimensions, ids, vectors, postings, _, query_ids, asked = (c[row].as_py() for c in batch.columns)
-                shard = Shard(dimensions, ids, vectors, postings)
-                query_ids = np.frombuffer(query_ids, np.int64)
-                rows = unpacked_vectors(asked, len(query_ids), dimensions)
-                found = [shard.search(query_id, query, top) for query_id, query in zip(query_ids, rows)]
-                columns = [
-                    np.repeat(query_ids, [len(ids) for ids, _ in found]),
-                    np.concatenate([ids for ids, _ in found]),
-                    np.concatenate([scores for _, scores in found]),
-                ]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["query_id", "vec_id", "score"])
+            ids, lists = batch.column(0).drop_null().flatten()
+            lengths = lists.value_lengths().to_numpy()
+            for length in np.unique(lengths).tolist():
+                chosen = pa.array(np.flatnonzero(lengths == length))
+                matrix = lists.take(chosen).flatten().to_numpy().reshape(len(chosen), length)
+                held.setdefault(length, []).append((ids.take(chosen).to_numpy(), matrix))
+            for block in batch.column(1).drop_null():
+                built |= {length: Shard(*map(np.concatenate, zip(*parts))) for length, parts in held.items()}
+                held.clear()
+                found = []
+                for query in block.as_py():
+                    shard = built.get(len(query["vector"]))
+                    if shard is not None:
+                        best = shard.search(query["vec_id"], np.array(query["vector"], np.float64), top)
+                        found.append((np.full(len(best[0]), query["vec_id"], np.int64), *best))
+                if found:
+                    columns = [pa.array(np.concatenate(values)) for values in zip(*found)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    found = spread.mapInArrow(run, "query_id long, vec_id long, score long")
+    found = dealt(vectors, queries).mapInArrow(run, "query_id long, vec_id long, score long")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -216,10 +189,9 @@ def nearest_vectors(vectors: DataFrame, every: int = QUERY_EVERY, top: int = TOP
     non-finite components take no part; those without components score 0. Repeated rows are each found, but ask
     once. Without queries or other vectors the result is empty.
     """
-    whole = whole_vectors(vectors, **columns)
+    whole = stored(whole_vectors(vectors, **columns), "search-vectors")
     asked = whole.where(F.col("vec_id") % every == 0).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    index = stored(blocks(whole, SHARD_VECTORS, with_postings=True), "vector-index")
-    return search(index, stored(blocks(asked, BLOCK_QUERIES, with_postings=False), "vector-queries"), top)
+    return search(whole, stored(asked, "search-queries"), top)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlane.llm import vector_search
 from marketlane.llm.vector_search import embedding_neighbours, nearest_vectors
@@ -41,3 +42,13 @@ def test_ties_and_odd_vectors(spark, shape, monkeypatch):
 def test_no_vectors(spark):
     assert nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert nearest_vectors(spark.createDataFrame([(1, [1.0])], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_move_once_however_many_query_blocks_there_are(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 100)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 4)
+    vectors = spark.range(0, 1000, 1, 1).selectExpr("id AS vec_id", "array(double(id), 1D) AS vector")
+    queries = vectors.where("vec_id % 50 = 0")
+    placed = vector_search.dealt(vectors, queries)
+    parts = placed.groupBy(F.spark_partition_id()).agg(F.count("own"), F.sum(F.size("asked"))).collect()
+    assert [tuple(part)[1:] for part in sorted(parts)] == [(100, 20)] * 10
