@@ -206,7 +206,7 @@ class Warehouse:
         if not self.store.exists(name):
             return self.store.write(name, self.bronze_rows(name))
         stored_ids = self.store.read(name).select("id")
-        delta = self.bronze_rows(name, self._mark(name), stored_ids)
+        delta = self.store.staged(name, self.bronze_rows(name, self._mark(name), stored_ids))
         target = self._target(name, delta)
         return self.store.write(name, upsert(target, delta, MODEL_KEYS[name]))
 
@@ -214,7 +214,7 @@ class Warehouse:
         lines = silver.sales_info(self.lines_from_bronze())
         if not self.store.exists("sales_info"):
             return self.store.write("sales_info", lines)
-        changed = changed_rows(lines, self._mark("sales_info"))
+        changed = self.store.staged("sales_info", changed_rows(lines, self._mark("sales_info")))
         return self.store.write("sales_info", upsert(self._target("sales_info", changed), changed, "unique_id"))
 
     def refresh_silver(self, name: str, mode: str = "upsert") -> int:
@@ -228,7 +228,7 @@ class Warehouse:
         sales = self.store.read("sales_info")
         if not self.store.exists(name):
             return self.store.write(name, self.silver_rows(name, sales))
-        changed = changed_rows(sales, self._mark(name))
+        changed = self.store.staged(name, changed_rows(sales, self._mark(name)))
         delta = self.silver_rows(name, changed)
         target = self._target(name, delta)
         if mode == "append":

@@ -173,3 +173,16 @@ def test_month_partitions_rewrite_only_affected_months(spark, tmp_path):
     assert table.where("unique_id = '3_4'").first().order_month == dt.date(2024, 3, 1)
     assert table.count() == 5
     assert table.where(F.col("order_month") == dt.date(2024, 2, 1)).count() == 1
+
+
+def test_few_changes_do_not_move_the_whole_table(spark, tmp_path, capsys):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.write("t", spark.range(1000).withColumn("value", F.lit("old")))
+    # Nothing but the stored files tells how few rows a join over large inputs leaves.
+    large = spark.range(10**8).join(spark.range(10**8), "id").where("id % 50000000 = 7").withColumn("value", F.lit("new"))
+    changes = store.staged("t", large.where("id < 100"))
+    merged = upsert(store.read("t"), changes, "id")
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [tuple(row) for row in merged.where("value = 'new'").collect()] == [(7, "new")] and merged.count() == 1000
