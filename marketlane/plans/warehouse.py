@@ -30,7 +30,7 @@ from marketlane.operators.incremental import (
     upsert,
 )
 from marketlane.operators.joins import keep_unless
-from marketlane.plans.models import ALL_MODELS, BRONZE_MODELS
+from marketlane.plans.models import ALL_MODELS, BRONZE_MODELS, SILVER_MODELS
 from marketlane.sources.literals import literal_frame
 from marketlane.sources.tables import RawTables, TableStore
 
@@ -267,10 +267,12 @@ class Warehouse:
         the delivered and installment models then apply their status delete.
         Rows at the latest stamp are stored twice, and gold payouts inflate.
         """
-        lines = silver.sales_info(self.lines_from_bronze())
-        for name in ("sales_info", "sales_info_usd", "delivered_sales", "cash_in_installments"):
+        marks = {name: self._mark(name) for name in SILVER_MODELS}
+        lines = changed_rows(silver.sales_info(self.lines_from_bronze()), min(marks.values()))
+        lines = self.store.staged("sales_info", lines)
+        for name, mark in marks.items():
             target = self.store.read(name)
-            delta = self.silver_rows(name, changed_rows(lines, self._mark(name)))
+            delta = self.silver_rows(name, changed_rows(lines, mark))
             self.store.write(name, self._status_delete(name, append(target, delta)))
         self.rebuild_gold()
         return self.store.read("seller_receivables")
