@@ -304,7 +304,7 @@ def refresh_month_partitions(store: TableStore, table: str, sales_now: DataFrame
     """
     target = store.read(table)
     mark = store.high_water_mark(table) or EMPTY_TARGET_MARK
-    changed = with_order_month(changed_rows(sales_now, mark))
+    changed = store.staged(table, with_order_month(changed_rows(sales_now, mark)))
     keys = changed.select("unique_id").distinct()
     before = target.join(keys, "unique_id", "left_semi").select(ORDER_MONTH)
     affected = [

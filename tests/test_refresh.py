@@ -186,3 +186,13 @@ def test_few_changes_do_not_move_the_whole_table(spark, tmp_path, capsys):
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert [tuple(row) for row in merged.where("value = 'new'").collect()] == [(7, "new")] and merged.count() == 1000
+
+
+def test_changed_sales_are_worked_out_once(spark, tmp_path):
+    warehouse = _built(spark, tmp_path)
+    warehouse.append_rerun_silver()
+    assert len(list((tmp_path / "store/_changes/sales_info").iterdir())) == 1
+    sales = warehouse.store.read("sales_info")
+    write_month_partitioned(warehouse.store, "by_month", sales)
+    refresh_month_partitions(warehouse.store, "by_month", sales)
+    assert len(list((tmp_path / "store/_changes/by_month").iterdir())) == 1
