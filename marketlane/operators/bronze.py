@@ -12,7 +12,7 @@ from marketlane.functions import (
     effective_installments,
     one_line_address,
 )
-from marketlane.operators.pricing import CURRENT_ITEMS_CTE, INTEREST_RATE_SQL, price_items, price_orders
+from marketlane.operators.pricing import CURRENT_ITEMS_CTE, INTEREST_RATE_SQL, add_order_money, price_items
 from marketlane.operators.versions import latest_version
 
 BRONZE_ORDERS_COLUMNS = [
@@ -51,8 +51,14 @@ def bronze_orders(
     sellers: DataFrame,
 ) -> DataFrame:
     """Current order versions with labels, default installments and priced money."""
-    priced = price_orders(latest_version(headers), items, products, sellers)
-    labelled = label_orders(priced, status, payment_options)
+    return bronze_orders_of_items(headers, status, payment_options, bronze_order_items(items, products, sellers))
+
+
+def bronze_orders_of_items(
+    headers: DataFrame, status: DataFrame, payment_options: DataFrame, bronze_items: DataFrame
+) -> DataFrame:
+    """``bronze_orders`` from a bronze items table, so that stored items are not looked up and priced again."""
+    labelled = label_orders(add_order_money(latest_version(headers), bronze_items), status, payment_options)
     return labelled.withColumn("installments", effective_installments(F.col("installments"))).select(
         *BRONZE_ORDERS_COLUMNS
     )

@@ -117,6 +117,8 @@ def sales_lines(
         F.col("fee_value").alias("item_fee_value"),
         F.col("updated_at").alias("_item_ts"),
     ).join(catalogue, "product_id", "inner")
+    # One stamp instead of three moves to the orders with each item.
+    sold = sold.withColumn("_sold_ts", latest_of(F.col("_item_ts"), F.col("_product_ts"), F.col("_seller_ts")))
     order_side = orders.select(
         "id",
         "user_id",
@@ -150,9 +152,7 @@ def sales_lines(
         "products_value",
         "item_fee_value",
         "created_at",
-        latest_of(F.col("_order_ts"), F.col("_item_ts"), F.col("_product_ts"), F.col("_seller_ts")).alias(
-            "updated_at"
-        ),
+        latest_of(F.col("_order_ts"), F.col("_sold_ts")).alias("updated_at"),
         *LINE_IDS,
     )
 

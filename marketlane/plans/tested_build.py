@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from marketlane.operators import gold, silver
+from marketlane.operators import bronze, gold, silver
 from marketlane.operators.silver import SALES_LINES_CTE
 from marketlane.plans.models import Models
 from marketlane.sources.tables import RawTables
@@ -64,8 +64,11 @@ class CheckedBuild:
         """The rows kept back, with the names of the tests they failed."""
         return self._tested(model).where(~F.col(ACCEPTED)).drop(ACCEPTED)
 
-    def _orders(self) -> DataFrame:
-        rows = self._store("built/bronze_orders", Models(self.raw).bronze_orders)
+    def _orders(self, items: DataFrame) -> DataFrame:
+        """Build and test the orders, priced by the stored ``items``."""
+        raw = self.raw
+        built = bronze.bronze_orders_of_items(raw.order_headers, raw.order_status, raw.payment_options, items)
+        rows = self._store("built/bronze_orders", built)
         repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
         tests = {f"{column}_not_null": F.col(column).isNull() for column in REQUIRED}
         tests["id_unique"] = F.col("_rows").isNotNull()
@@ -79,11 +82,11 @@ class CheckedBuild:
     def run(self) -> DataFrame:
         """Build, test and publish the sales models; returns (model_name, test_name, row_key) of every failure."""
         models = Models(self.raw)
-        orders = self._orders()
         others = [
             self._store(f"published/{name}", models.model(name))
             for name in ("bronze_order_items", "bronze_products", "bronze_seller_conditions")
         ]
+        orders = self._orders(others[0])
         sales = self._store("published/sales_info", silver.sales_info(silver.sales_lines(orders, *others)))
         usd = self._store("built/sales_info_usd", silver.sales_info_usd(sales, self.raw.exchange_rates))
         self._split("sales_info_usd", usd, {"products_value_usd_not_null": F.col("products_value_usd").isNull()})

@@ -7,6 +7,7 @@ import datetime as dt
 from oracle import assert_same_rows, rows_of_spark
 from pyspark.sql import functions as F
 
+from marketlane.operators import pricing
 from marketlane.plans.models import Models
 from marketlane.plans.repair import repair
 from marketlane.plans.tested_build import ROW_KEYS, CheckedBuild
@@ -32,6 +33,17 @@ def test_repair_finds_and_replaces_every_difference(spark, tmp_path):
     assert tables.months("sales", tables.last("sales")) == kept
 
 
+def test_tested_build_prices_each_item_once(spark, odd_dir, tmp_path, monkeypatch):
+    lookups, product_terms = [], pricing.product_terms
+    monkeypatch.setattr(pricing, "product_terms", lambda *tables: lookups.append(tables) or product_terms(*tables))
+    raw = RawTables(spark, odd_dir)
+    build = CheckedBuild(spark, str(tmp_path / "build"), raw)
+    build.run()
+    assert len(lookups) == 1
+    built = spark.read.parquet(f"{build.folder}/built/bronze_orders")
+    assert_same_rows(rows_of_spark(built), rows_of_spark(Models(raw).bronze_orders))
+
+
 def test_published_and_quarantined_rows_are_those_built(spark, odd_dir, tmp_path):
     raw = RawTables(spark, odd_dir)
     build = CheckedBuild(spark, str(tmp_path / "build"), raw)
