@@ -9,7 +9,7 @@ shortened installment plan leaves no stale rows. Gold is rebuilt in full.
 
 Every table write goes through the store's commit log, so a run that stops
 part-way leaves only whole tables visible. A full build commits each layer's
-tables together, and ``full_build`` with the same ``run_tag`` resumes by
+tables together (bronze orders follow the items that price them), and ``full_build`` with the same ``run_tag`` resumes by
 skipping the models that run already committed.
 """
 
@@ -58,7 +58,11 @@ class Warehouse:
 
     # -- model definitions ------------------------------------------------------
     def bronze_rows(
-        self, name: str, mark: dt.datetime | None = None, stored_ids: DataFrame | None = None
+        self,
+        name: str,
+        mark: dt.datetime | None = None,
+        stored_ids: DataFrame | None = None,
+        items: DataFrame | None = None,
     ) -> DataFrame:
         """A bronze model over the raw rows changed at or after ``mark`` (all rows when None).
 
@@ -68,14 +72,15 @@ class Warehouse:
         ``stored_ids`` are the ids the target already holds; new ids come only
         from rows changed since the mark, so a late row still waits for a full
         rebuild. Re-emitting an unchanged row is harmless, as the upsert writes
-        the same values.
+        the same values. Orders take their money from ``items``, the current
+        bronze items, if these are given; otherwise all items are priced again.
         """
         r = self.raw
         if name == "bronze_orders":
             headers = r.order_headers if mark is None else self._orders_to_reprice(mark, stored_ids)
-            return bronze.bronze_orders(
-                headers, r.order_status, r.payment_options, r.order_items, r.products, r.seller_conditions
-            )
+            if items is None:
+                items = bronze.bronze_order_items(r.order_items, r.products, r.seller_conditions)
+            return bronze.bronze_orders_of_items(headers, r.order_status, r.payment_options, items)
         if name == "bronze_order_items":
             items = r.order_items if mark is None else self._items_to_reprice(mark, stored_ids)
             return bronze.bronze_order_items(items, r.products, r.seller_conditions)
@@ -116,7 +121,13 @@ class Warehouse:
     def _orders_to_reprice(self, mark: dt.datetime, stored_ids: DataFrame | None = None) -> DataFrame:
         """Every version of the orders to re-emit: changed ones and stored ones named by re-emitted items."""
         r = self.raw
-        named = self._items_to_reprice(mark).select(F.col("order_id").alias("id"))
+        changed_items = changed_rows(r.order_items, mark).select("id")
+        named = (
+            r.order_items.join(self._repriced_products(mark), "product_id", "left_semi")
+            .select("order_id")
+            .unionByName(r.order_items.join(changed_items, "id", "left_semi").select("order_id"))
+            .withColumnRenamed("order_id", "id")
+        )
         if stored_ids is not None:
             named = named.join(stored_ids, "id", "left_semi")
         ids = changed_rows(r.order_headers, mark).select("id").unionByName(named).distinct()
@@ -175,7 +186,8 @@ class Warehouse:
             if pending:
                 counts.update(self.store.write_many({name: fn() for name, fn in pending.items()}, tag=run_tag))
 
-        build_layer({name: (lambda name=name: self.bronze_rows(name)) for name in BRONZE_MODELS})
+        build_layer({name: (lambda name=name: self.bronze_rows(name)) for name in BRONZE_MODELS if name != "bronze_orders"})
+        build_layer({"bronze_orders": lambda: self.bronze_rows("bronze_orders", items=self.store.read("bronze_order_items"))})
         build_layer({"sales_info": lambda: silver.sales_info(self.lines_from_bronze())})
         build_layer(
             {
@@ -201,15 +213,24 @@ class Warehouse:
         )
 
     # -- incremental refresh ------------------------------------------------------
-    def refresh_bronze(self, name: str) -> int:
-        """Upsert raw rows changed since the table's mark; the first run builds in full."""
+    def refresh_bronze(self, name: str, items: DataFrame | None = None) -> int:
+        """Upsert raw rows changed since the table's mark; the first run builds in full.
+
+        ``items`` are the refreshed bronze items, which spare orders from pricing theirs again.
+        """
         if not self.store.exists(name):
-            return self.store.write(name, self.bronze_rows(name))
+            return self.store.write(name, self.bronze_rows(name, items=items))
         stored_ids = self.store.read(name).select("id")
-        delta = self.store.staged(name, self.bronze_rows(name, self._mark(name), stored_ids))
+        delta = self.store.staged(name, self.bronze_rows(name, self._mark(name), stored_ids, items))
         target = self._target(name, delta)
         return self.store.write(name, upsert(target, delta, MODEL_KEYS[name]))
 
+    def refresh_sales_sources(self) -> dict[str, int]:
+        """Refresh the bronze tables that sales are made of, orders after the items that price them."""
+        counts = {name: self.refresh_bronze(name) for name in BRONZE_MODELS[1:4]}
+        counts["bronze_orders"] = self.refresh_bronze("bronze_orders", self.store.read("bronze_order_items"))
+        return counts
+
     def refresh_sales_info(self) -> int:
         lines = silver.sales_info(self.lines_from_bronze())
         if not self.store.exists("sales_info"):
@@ -228,12 +249,14 @@ class Warehouse:
         sales = self.store.read("sales_info")
         if not self.store.exists(name):
             return self.store.write(name, self.silver_rows(name, sales))
-        changed = self.store.staged(name, changed_rows(sales, self._mark(name)))
+        changed = changed_rows(sales, self._mark(name))
         delta = self.silver_rows(name, changed)
         target = self._target(name, delta)
         if mode == "append":
             return self.store.write(name, self._status_delete(name, append(target, delta)))
-        return self.store.write(name, upsert(target, delta, "unique_id", changed=changed))
+        # The changed sales are stored already; only their keys are needed as a table of known size.
+        keys = self.store.staged(name, changed.select("unique_id"))
+        return self.store.write(name, upsert(target, delta, "unique_id", changed=keys))
 
     @staticmethod
     def _status_delete(name: str, table: DataFrame) -> DataFrame:
@@ -252,7 +275,8 @@ class Warehouse:
 
     def incremental_refresh(self) -> DataFrame:
         """Refresh all eleven models in dependency order; returns (model_name, row_count)."""
-        counts = {name: self.refresh_bronze(name) for name in BRONZE_MODELS}
+        counts = self.refresh_sales_sources()
+        counts |= {name: self.refresh_bronze(name) for name in BRONZE_MODELS[4:]}
         counts["sales_info"] = self.refresh_sales_info()
         for name in ("sales_info_usd", "delivered_sales", "cash_in_installments"):
             counts[name] = self.refresh_silver(name)

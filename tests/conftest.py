@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from marketlane.operators import pricing
 from marketlane.plans.session import local_session
 
 
@@ -15,6 +16,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def price_lookups(monkeypatch) -> list:
+    """Grows by one entry whenever items are joined to the catalogue to be priced."""
+    lookups, product_terms = [], pricing.product_terms
+    monkeypatch.setattr(pricing, "product_terms", lambda *tables: lookups.append(tables) or product_terms(*tables))
+    return lookups
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -48,6 +48,13 @@ def test_rerun_without_changes_leaves_every_table_unchanged(spark, tmp_path):
     assert counts["cash_in_installments"] == 14 and counts["sales_info"] == 5
 
 
+def test_builds_and_refreshes_price_items_once(spark, tmp_path, price_lookups):
+    warehouse = _built(spark, tmp_path)
+    assert len(price_lookups) == 1
+    warehouse.refresh_sales_sources()
+    assert len(price_lookups) == 2
+
+
 def test_append_mode_stores_latest_rows_twice(spark, tmp_path):
     warehouse = _built(spark, tmp_path)
     warehouse.append_rerun_silver()
