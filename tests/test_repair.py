@@ -7,7 +7,6 @@ import datetime as dt
 from oracle import assert_same_rows, rows_of_spark
 from pyspark.sql import functions as F
 
-from marketlane.operators import pricing
 from marketlane.plans.models import Models
 from marketlane.plans.repair import repair
 from marketlane.plans.tested_build import ROW_KEYS, CheckedBuild
@@ -33,13 +32,20 @@ def test_repair_finds_and_replaces_every_difference(spark, tmp_path):
     assert tables.months("sales", tables.last("sales")) == kept
 
 
-def test_tested_build_prices_each_item_once(spark, odd_dir, tmp_path, monkeypatch):
-    lookups, product_terms = [], pricing.product_terms
-    monkeypatch.setattr(pricing, "product_terms", lambda *tables: lookups.append(tables) or product_terms(*tables))
+def test_repair_works_the_source_out_once(spark, tmp_path):
+    tables, worked_out = RunTables(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    stored = spark.createDataFrame([("a", dt.date(2024, 1, 5), "x", None, None)], SCHEMA)
+    tables.write_months(1, "sales", stored, F.col("day"))
+    source = stored.withColumn("a", F.udf(lambda value: worked_out.add(1) or "y")("a"))
+    assert repair(tables, "sales", source, "key", "day").count() == 1
+    assert worked_out.value == 1 and tables.read("sales", 2).first().a == "y"
+
+
+def test_tested_build_prices_each_item_once(spark, odd_dir, tmp_path, price_lookups):
     raw = RawTables(spark, odd_dir)
     build = CheckedBuild(spark, str(tmp_path / "build"), raw)
     build.run()
-    assert len(lookups) == 1
+    assert len(price_lookups) == 1
     built = spark.read.parquet(f"{build.folder}/built/bronze_orders")
     assert_same_rows(rows_of_spark(built), rows_of_spark(Models(raw).bronze_orders))
 
