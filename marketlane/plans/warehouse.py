@@ -26,6 +26,9 @@ from marketlane.operators.incremental import (
     EMPTY_TARGET_MARK,
     append,
     changed_rows,
+    key_sheet,
+    may_be_listed,
+    rows_of_keys,
     sync_columns,
     upsert,
 )
@@ -77,9 +80,13 @@ class Warehouse:
         """
         r = self.raw
         if name == "bronze_orders":
-            headers = r.order_headers if mark is None else self._orders_to_reprice(mark, stored_ids)
+            headers = r.order_headers
             if items is None:
                 items = bronze.bronze_order_items(r.order_items, r.products, r.seller_conditions)
+            if mark is not None:
+                ids = self.store.staged("bronze_orders_ids", self._order_ids_to_reprice(mark, stored_ids))
+                headers = rows_of_keys(headers, ids, "id")
+                items = may_be_listed(items, key_sheet(ids), ["order_id"])
             return bronze.bronze_orders_of_items(headers, r.order_status, r.payment_options, items)
         if name == "bronze_order_items":
             items = r.order_items if mark is None else self._items_to_reprice(mark, stored_ids)
@@ -109,29 +116,29 @@ class Warehouse:
     def _item_ids_to_reprice(self, mark: dt.datetime, stored_ids: DataFrame | None) -> DataFrame:
         r = self.raw
         changed = changed_rows(r.order_items, mark).select("id")
-        repriced = r.order_items.join(self._repriced_products(mark), "product_id", "left_semi").select("id")
+        repriced = rows_of_keys(r.order_items, self._repriced_products(mark), "product_id").select("id")
         if stored_ids is not None:
             repriced = repriced.join(stored_ids, "id", "left_semi")
-        return changed.unionByName(repriced).distinct()
+        return changed.unionByName(repriced)
 
     def _items_to_reprice(self, mark: dt.datetime, stored_ids: DataFrame | None = None) -> DataFrame:
         """Every version of the items to re-emit, so that their latest version can be chosen."""
-        return self.raw.order_items.join(self._item_ids_to_reprice(mark, stored_ids), "id", "left_semi")
+        ids = self.store.staged("bronze_order_items_ids", self._item_ids_to_reprice(mark, stored_ids))
+        return rows_of_keys(self.raw.order_items, ids, "id")
 
-    def _orders_to_reprice(self, mark: dt.datetime, stored_ids: DataFrame | None = None) -> DataFrame:
-        """Every version of the orders to re-emit: changed ones and stored ones named by re-emitted items."""
+    def _order_ids_to_reprice(self, mark: dt.datetime, stored_ids: DataFrame | None = None) -> DataFrame:
+        """Ids of the orders to re-emit: changed ones and stored ones named by re-emitted items."""
         r = self.raw
         changed_items = changed_rows(r.order_items, mark).select("id")
         named = (
-            r.order_items.join(self._repriced_products(mark), "product_id", "left_semi")
+            rows_of_keys(r.order_items, self._repriced_products(mark), "product_id")
             .select("order_id")
-            .unionByName(r.order_items.join(changed_items, "id", "left_semi").select("order_id"))
+            .unionByName(rows_of_keys(r.order_items, changed_items, "id").select("order_id"))
             .withColumnRenamed("order_id", "id")
         )
         if stored_ids is not None:
             named = named.join(stored_ids, "id", "left_semi")
-        ids = changed_rows(r.order_headers, mark).select("id").unionByName(named).distinct()
-        return r.order_headers.join(ids, "id", "left_semi")
+        return changed_rows(r.order_headers, mark).select("id").unionByName(named)
 
     def lines_from_bronze(self) -> DataFrame:
         """Silver sales computed from the written bronze tables."""
@@ -143,6 +150,30 @@ class Warehouse:
             s.read("bronze_seller_conditions"),
         )
 
+    def changed_lines(self, mark: dt.datetime) -> DataFrame:
+        """The silver sales of ``lines_from_bronze`` stamped at or after ``mark``.
+
+        Such a sale has an order, item, product or seller stamped so late; only
+        orders that one of these touches, and their items, are joined.
+        """
+        s = self.store
+        orders, items = s.read("bronze_orders"), s.read("bronze_order_items")
+        products, sellers = s.read("bronze_products"), s.read("bronze_seller_conditions")
+        new_terms = changed_rows(sellers, mark).select(F.col("id").alias("seller_id"))
+        restated = changed_rows(products, mark).select("id").unionByName(
+            products.join(new_terms, "seller_id", "left_semi").select("id")
+        )
+        touched = key_sheet(
+            changed_rows(orders, mark)
+            .select("id")
+            .unionByName(changed_rows(items, mark).select(F.col("order_id").alias("id")))
+            .unionByName(may_be_listed(items, key_sheet(restated), ["product_id"]).select(F.col("order_id").alias("id")))
+        )
+        lines = silver.sales_lines(
+            may_be_listed(orders, touched, ["id"]), may_be_listed(items, touched, ["order_id"]), products, sellers
+        )
+        return changed_rows(lines, mark)
+
     def silver_rows(self, name: str, sales: DataFrame) -> DataFrame:
         """A silver model over ``sales`` (sales_info rows)."""
         if name == "sales_info":
@@ -232,10 +263,9 @@ class Warehouse:
         return counts
 
     def refresh_sales_info(self) -> int:
-        lines = silver.sales_info(self.lines_from_bronze())
         if not self.store.exists("sales_info"):
-            return self.store.write("sales_info", lines)
-        changed = self.store.staged("sales_info", changed_rows(lines, self._mark("sales_info")))
+            return self.store.write("sales_info", silver.sales_info(self.lines_from_bronze()))
+        changed = self.store.staged("sales_info", silver.sales_info(self.changed_lines(self._mark("sales_info"))))
         return self.store.write("sales_info", upsert(self._target("sales_info", changed), changed, "unique_id"))
 
     def refresh_silver(self, name: str, mode: str = "upsert") -> int:

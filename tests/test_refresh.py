@@ -8,7 +8,7 @@ from decimal import Decimal as D
 from golden import T0, T1, golden_rows, write_tables
 from pyspark.sql import functions as F
 
-from marketlane.operators.incremental import schema_changes, sync_columns, upsert
+from marketlane.operators.incremental import changed_rows, key_sheet, may_be_listed, schema_changes, sync_columns, upsert
 from marketlane.plans.models import ALL_MODELS
 from marketlane.plans.warehouse import Warehouse, refresh_month_partitions, write_month_partitioned
 from marketlane.operators import silver
@@ -195,6 +195,24 @@ def test_few_changes_do_not_move_the_whole_table(spark, tmp_path, capsys):
     assert [tuple(row) for row in merged.where("value = 'new'").collect()] == [(7, "new")] and merged.count() == 1000
 
 
+def test_rows_without_a_changed_key_are_not_compared(spark):
+    target = spark.range(5000).selectExpr("id", "CAST(id AS string) || '_1' AS unique_id")
+    changed = spark.range(4990, 5010).selectExpr("CAST(id AS int) AS id", "CAST(id AS string) || '_1' AS unique_id")
+    for key in ("id", "unique_id"):
+        sheet = key_sheet(changed.select(key))
+        compared = {row.id for row in may_be_listed(target, sheet, [key]).collect()}
+        assert set(range(4990, 5000)) <= compared and len(compared) < 20
+        assert may_be_listed(target, sheet, [key], listed=False).count() == 5000 - len(compared)
+
+
+def test_changed_sales_follow_each_of_their_rows(spark, tmp_path):
+    keep = {"order_headers": (1,), "order_items": (4,), "seller_conditions": (2,)}
+    warehouse = _built(spark, tmp_path, _stamped_early(golden_rows(), keep))
+    got = sorted(row.unique_id for row in warehouse.changed_lines(T0).collect())
+    every = changed_rows(warehouse.lines_from_bronze(), T0).collect()
+    assert got and got == sorted(row.unique_id for row in every)
+
+
 def test_changed_sales_are_worked_out_once(spark, tmp_path):
     warehouse = _built(spark, tmp_path)
     warehouse.append_rerun_silver()
